@@ -98,6 +98,17 @@ def replace_snapshot(df: DataFrame, table_dir: str) -> str:
     return snap
 
 
+def replace_snapshot_marked(df: DataFrame, table_dir: str, marker: dict) -> str:
+    """replace_snapshot, also leaving ``marker`` as ``_BATCH.json`` inside the snapshot before it turns current."""
+    spark = df.sparkSession
+    stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    snap = _child(table_dir, f"snapshot-{stamp}")
+    df.write.mode("errorifexists").parquet(snap)
+    _write_new_file(spark, _child(snap, "_BATCH.json"), json.dumps(marker))
+    _write_new_file(spark, _child(table_dir, f"{POINTER_PREFIX}{stamp}.json"), json.dumps({"snapshot": snap}))
+    return snap
+
+
 def latest_by_key(batch: DataFrame, key: list[str], seq: Column | str) -> DataFrame:
     """One row per key of a batch: the row with the largest ``seq``."""
     seq_col = F.col(seq) if isinstance(seq, str) else seq

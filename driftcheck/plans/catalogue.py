@@ -63,3 +63,13 @@ def validate_actions(spark: SparkSession, root: str) -> DataFrame:
     """Every catalogue detail that breaks the action record's rules."""
     t = Tables(spark, root)
     return marketplace.validate_actions(t.marketplace_pages, t.marketplace_details)
+
+
+def read_catalogue_snapshots(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """Catalogue snapshots written under older and newer schemas, read as one table.
+
+    Each folder is read with the current schema, so columns an older
+    snapshot lacks (such as commit_sha) come back as null.
+    """
+    frames = [spark.read.schema(schemas.ACTIONS).parquet(f) for f in folders]
+    return tables.evolve_schema(frames, schemas.ACTIONS)

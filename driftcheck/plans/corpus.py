@@ -6,6 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from driftcheck import schemas
 from driftcheck.operators import attribution, extract, scan, tables
@@ -118,3 +119,43 @@ def usage_json_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     folder = run_dir(spark, "usage-json")
     write_usage_json(Audit(spark, root).usage, folder)
     return read_usage_json(spark, folder)
+
+
+FILE_INDEX = T.StructType(
+    [T.StructField("repo_full_name", T.StringType()), T.StructField("path", T.StringType()), T.StructField("fetched_at", T.TimestampNTZType())]
+)
+
+
+def rescan(audit: Audit, store: str) -> DataFrame:
+    """Bring the stored usage table up to date with files fetched since the last run.
+
+    State under ``store``: ``usage``, ``file_index`` (newest fetched_at seen
+    per YAML file) and ``high_water`` (the newest fetched_at processed).  Only
+    landed rows newer than the high-water mark are read and parsed; files
+    they touch lose their old rows and get those of their newest fetch, and
+    untouched files keep theirs.  Without state, everything is scanned.  The
+    new state is written as snapshots; the high-water mark last, so a rerun
+    after a stop redoes the same work and gives the same table.
+    """
+    spark = audit.spark
+    usage = tables.read_table(spark, f"{store}/usage", schemas.USAGE)
+    index = tables.read_table(spark, f"{store}/file_index", FILE_INDEX)
+    mark = tables.read_table(spark, f"{store}/high_water")
+    hwm = mark.first()["fetched_at"] if mark is not None else None
+    files = audit.files if hwm is None else audit.files.where(F.col("fetched_at") > F.lit(hwm))
+    yaml_rows = files.where(corpus.yaml_suffix(F.col("path")))
+    touched = corpus.latest_fetches(yaml_rows.select("repo_full_name", "path", "content", "fetched_at"))
+    touched = touched.select("repo_full_name", "path", "fetched_at")
+    names = audit.eligible.select("repo_full_name")
+    fresh = audit.usage_of(corpus.read_workflow_files(yaml_rows.join(names, "repo_full_name", "left_semi")))
+    keys = ["repo_full_name", "path"]
+    if usage is None:
+        new_usage, new_index = fresh, touched
+    else:
+        new_usage = usage.join(touched.select(*keys), keys, "left_anti").unionByName(fresh)
+        new_index = index.join(touched.select(*keys), keys, "left_anti").unionByName(touched)
+    tables.replace_snapshot(new_usage.select(*schemas.USAGE_COLUMNS), f"{store}/usage")
+    tables.replace_snapshot(new_index, f"{store}/file_index")
+    newest = tables.read_table(spark, f"{store}/file_index", FILE_INDEX).agg(F.max("fetched_at").alias("fetched_at"))
+    tables.replace_snapshot(newest, f"{store}/high_water")
+    return tables.read_table(spark, f"{store}/usage", schemas.USAGE)

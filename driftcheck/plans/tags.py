@@ -78,3 +78,13 @@ def upsert_tag_batch(table: DataFrame, batch_pages: DataFrame) -> DataFrame:
     elements = tags.tag_elements(batch_pages)
     batch = elements.select("action_name", "tag", "commit_sha", F.struct("fetched_at", "page", "position").alias("seq"))
     return tables.upsert(table.select("action_name", "tag", "commit_sha"), batch, ["action_name", "tag"], "seq")
+
+
+def upsert_tags(table_dir: str, batch_pages: DataFrame) -> DataFrame:
+    """Merge landed tag pages into the stored tags table, writing a new snapshot; moved tags get their new SHA."""
+    spark = batch_pages.sparkSession
+    current = tables.read_table(spark, table_dir, schemas.TAGS)
+    if current is None:
+        current = spark.createDataFrame([], schemas.TAGS)
+    tables.replace_snapshot(upsert_tag_batch(current, batch_pages), table_dir)
+    return tables.read_table(spark, table_dir, schemas.TAGS)
