@@ -10,12 +10,19 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import sys
+
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftcheck import schemas
 
+# The batch function below runs in Python workers.  It is shipped by value, so
+# executors need PyYAML and PyArrow but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # File-level reasons a YAML file yields no references, and the row-level error
 # of a reference whose "uses" is not a string.
 INVALID_YAML = "invalid_yaml"
@@ -123,10 +130,21 @@ def extract_references(corpus: DataFrame, fast: bool = False) -> DataFrame:
     ``error`` is ``non_string_uses`` on the row that ends a file early and null
     on references.
     """
-    parsed = parse_workflows(corpus, fast)
+    parsed = parse_workflows(corpus.where(may_reference(F.col("content"))), fast)
     return parsed.where(F.col("error").isNull() | (F.col("error") == NON_STRING_USES))
 
 
+def may_reference(text):
+    """False only for texts that cannot hold a "uses" key: no "uses" and no backslash.
+
+    A key reads "uses" only if those letters are in the text, or if a
+    double-quoted scalar spells them with escapes, which need a backslash.
+    Aliases and merge keys point at text of the same document.  Such files are
+    skipped before the Python stage.
+    """
+    return text.contains("uses") | text.contains("\\")
+
+
 def file_parse_errors(parsed: DataFrame) -> DataFrame:
     """Per file, the first YAML reason it yields nothing or stops early.
 

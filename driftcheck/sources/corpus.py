@@ -9,7 +9,7 @@ repository alone, so a huge repository spreads over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 FILE_KEY = ["repo_full_name", "path"]
@@ -19,13 +19,14 @@ def latest_fetches(files: DataFrame) -> DataFrame:
     """The latest fetch of every (repo_full_name, path), whatever its content.
 
     Rows equal in the key and ``fetched_at`` are copies of one fetch, so any
-    of them may win.  ``max_by`` aggregates map-side before the shuffle, and
-    the content crosses the network once.
+    of them may win.  A ``row_number`` window keeps one row per key; Spark
+    applies the ``rn = 1`` limit inside each task before the shuffle, so
+    older fetches and copies mostly never cross the network, and the key
+    includes the path, so a huge repository spreads over many tasks.
     """
-    latest = files.groupBy(*FILE_KEY).agg(
-        F.max_by(F.struct("content", "fetched_at"), "fetched_at").alias("f")
-    )
-    return latest.select(*FILE_KEY, F.col("f.content").alias("content"), F.col("f.fetched_at").alias("fetched_at"))
+    w = Window.partitionBy(*FILE_KEY).orderBy(F.desc("fetched_at"))
+    ranked = files.select(*FILE_KEY, "content", "fetched_at").withColumn("_rn", F.row_number().over(w))
+    return ranked.where(F.col("_rn") == 1).drop("_rn")
 
 
 def yaml_suffix(path) -> object:
@@ -39,7 +40,10 @@ def current_yaml_files(files: DataFrame) -> DataFrame:
     Columns: repo_full_name, path, content (bytes), fetched_at, text (null when
     the content is null or not valid UTF-8), skip_reason.
     """
-    yaml_rows = files.where(yaml_suffix(F.col("path"))).select(*FILE_KEY, "content", "fetched_at")
+    # Keys are never null in landed rows; saying so explicitly keeps every
+    # branch that reads the corpus identical, so Spark reuses one shuffle.
+    keyed = files.where(F.col("repo_full_name").isNotNull() & F.col("path").isNotNull())
+    yaml_rows = keyed.where(yaml_suffix(F.col("path"))).select(*FILE_KEY, "content", "fetched_at")
     latest = latest_fetches(yaml_rows)
     decoded = F.try_validate_utf8(F.col("content").cast("string"))
     return latest.select(
