@@ -14,6 +14,17 @@ from pyspark.sql import functions as F
 
 FILE_KEY = ["repo_full_name", "path"]
 
+# Number of tasks that parse the corpus.  Parsing YAML costs CPU per byte, so
+# the count is set explicitly rather than left to byte-based coalescing; the
+# default is the session's shuffle partition count.  Aim for about 16 MB of
+# workflow text per task.
+CORPUS_PARTITIONS_CONF = "spark.driftcheck.corpus.partitions"
+
+
+def corpus_partitions(spark) -> int:
+    value = spark.conf.get(CORPUS_PARTITIONS_CONF, None) or spark.conf.get("spark.sql.shuffle.partitions")
+    return max(1, int(value))
+
 
 def latest_fetches(files: DataFrame) -> DataFrame:
     """The latest fetch of every (repo_full_name, path), whatever its content.
@@ -44,7 +55,10 @@ def current_yaml_files(files: DataFrame) -> DataFrame:
     # branch that reads the corpus identical, so Spark reuses one shuffle.
     keyed = files.where(F.col("repo_full_name").isNotNull() & F.col("path").isNotNull())
     yaml_rows = keyed.where(yaml_suffix(F.col("path"))).select(*FILE_KEY, "content", "fetched_at")
-    latest = latest_fetches(yaml_rows)
+    # Hash-partitioning by the file key here is the one shuffle of the corpus:
+    # the deduplication window and the parse stage both run on it.
+    spread = yaml_rows.repartition(corpus_partitions(files.sparkSession), *FILE_KEY)
+    latest = latest_fetches(spread)
     decoded = F.try_validate_utf8(F.col("content").cast("string"))
     return latest.select(
         *FILE_KEY,
