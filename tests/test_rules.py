@@ -213,3 +213,35 @@ def test_competing_titles(spark, title, bump, pin):
         competing_title(F.col("t"), BUMP).alias("b"), competing_title(F.col("t"), PIN).alias("p")
     ).first()
     assert (row.b, row.p) == (bump, pin)
+
+
+def test_all_four_outcomes(spark):
+    from driftcheck.operators.proposals import plan_proposals
+
+    queued = spark.createDataFrame([(r,) for r in "abcdef"], "repo_full_name string")
+    patches = spark.createDataFrame(
+        [("a", "x.yml", "t", False), ("b", "x.yml", "t", True), ("c", "x.yml", "t", True), ("d", "x.yml", "t", True),
+         ("e", "x.yml", "t", True), ("f", "x.yml", "t", True)],
+        "repo_full_name string, path string, new_content string, changed boolean",
+    )
+    competition = spark.createDataFrame(
+        [(r, r == "b", False) for r in "abcdef"], "repo_full_name string, blocked_bump boolean, blocked_pin boolean"
+    )
+    summaries = spark.createDataFrame(
+        [(r, "bump", "T", "B", "C") for r in "abcdef"],
+        "repo_full_name string, mode string, title string, body string, commit_message string",
+    )
+    repos = spark.createDataFrame([("d", "develop"), ("e", None)], "repo_full_name string, default_branch string")
+    # Made-up confirmation sessions: "Y" counts after lower-casing, " y" does not (no trimming).
+    log = spark.createDataFrame(
+        [("c", T0, "n", None, None, None), ("d", T0, "Y", None, None, None), ("f", T0, " y", None, None, None),
+         ("c", T0 - dt.timedelta(days=1), "y", None, None, None)],
+        "repo_full_name string, asked_at timestamp_ntz, answer string, pr_url string, pr_state string, branch_name string",
+    )
+    out = {r.repo_full_name: r for r in plan_proposals(queued, patches, competition, summaries, repos, log).collect()}
+    assert {k: v.outcome for k, v in out.items()} == {
+        "a": "no_change", "b": "competing_pr", "c": "declined", "d": "proposed", "e": "declined", "f": "declined"
+    }
+    assert out["a"].title is None and out["d"].title == "T"
+    assert out["d"].base_branch == "develop" and out["e"].base_branch == "main"
+    assert out["d"].branch_name == "audit/update-actions-1769904000"
