@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from driftcheck import schemas
 from driftcheck.functions.versions import is_comparable, is_major_outdated
-from driftcheck.operators.sizing import broadcast_if_small
+from driftcheck.operators.sizing import broadcast_if_small, join_small
 from driftcheck.sources.marketplace import one_per_action_key
 
 FINDING_KEY = ["repo_full_name", "path", "line_number"]
@@ -63,4 +63,4 @@ def apply_policy(
 
 def drop_excluded(findings: DataFrame, exclusions: DataFrame) -> DataFrame:
     """Outdated findings of repositories not in the exclusions table."""
-    return outdated_only(findings).join(exclusions.select("repo_full_name"), "repo_full_name", "left_anti")
+    return join_small(outdated_only(findings), exclusions.select("repo_full_name"), "repo_full_name", "left_anti")

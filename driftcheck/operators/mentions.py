@@ -11,7 +11,7 @@ from driftcheck.operators.findings import (
     outdated_only,
 )
 from driftcheck.operators.ordering import global_rank
-from driftcheck.operators.sizing import broadcast_if_small
+from driftcheck.operators.sizing import broadcast_if_small, join_small
 from driftcheck.sources.marketplace import one_per_action_key
 
 MENTION_COLUMNS = [
@@ -34,7 +34,7 @@ def resolve_commit_shas(findings: DataFrame, tags: DataFrame) -> DataFrame:
     never falls back to "v3".
     """
     keyed = tags.select("action_name", F.col("tag").alias("action_version"), "commit_sha")
-    return outdated_only(findings).join(keyed, ["action_name", "action_version"], "left")
+    return join_small(outdated_only(findings), keyed, ["action_name", "action_version"], "left")
 
 
 def outdated_mentions(
@@ -49,7 +49,7 @@ def outdated_mentions(
     latest = broadcast_if_small(one_per_action_key(catalogue).select("action_name", "latest_version"))
     stars = repositories.select("repo_full_name", "stars")
     with_sha = resolve_commit_shas(findings, tags)
-    joined = with_sha.join(latest, "action_name", "left").join(stars, "repo_full_name", "left")
+    joined = join_small(with_sha.join(latest, "action_name", "left"), stars, "repo_full_name", "left")
     return joined.select(*MENTION_COLUMNS)
 
 
@@ -66,7 +66,7 @@ def work_queue(
     outdated references of eligible repositories.
     """
     kept = apply_policy(mentions, deny_repos, deny_actions)
-    kept = kept.join(exclusions.select("repo_full_name"), "repo_full_name", "left_anti")
+    kept = join_small(kept, exclusions.select("repo_full_name"), "repo_full_name", "left_anti")
     order = [F.asc_nulls_last("stars"), F.asc("repo_full_name"), F.asc("path"), F.asc("line_number")]
     ranked = global_rank(kept.select(*MENTION_COLUMNS), order)
     return ranked.select("rank", *MENTION_COLUMNS)

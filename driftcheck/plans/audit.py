@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 from driftcheck.operators import attribution, eligibility, extract, findings, scan
 from driftcheck.operators.mentions import outdated_mentions, work_queue
-from driftcheck.operators.sizing import broadcast_if_small
+from driftcheck.operators.sizing import KEYED_BROADCAST_ROWS, broadcast_if_small
 from driftcheck.session import Tables
 from driftcheck.sources import corpus, marketplace, repositories, tags
 
 # Repository names are broadcast to filter the corpus below this many rows;
 # above it the filter becomes a shuffle join that adaptive execution splits
 # when one repository dominates.
-REPOSITORY_BROADCAST_ROWS = 2_000_000
+REPOSITORY_BROADCAST_ROWS = KEYED_BROADCAST_ROWS
 
 
 class Audit:

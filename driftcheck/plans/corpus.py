@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from driftcheck import schemas
 from driftcheck.operators import attribution, extract, scan, tables
+from driftcheck.operators.sizing import join_small
 from driftcheck.plans.audit import Audit
 from driftcheck.session import Tables, run_dir
 from driftcheck.sources import corpus
@@ -147,7 +148,7 @@ def rescan(audit: Audit, store: str) -> DataFrame:
     touched = corpus.latest_fetches(yaml_rows.select("repo_full_name", "path", "content", "fetched_at"))
     touched = touched.select("repo_full_name", "path", "fetched_at")
     names = audit.eligible.select("repo_full_name")
-    fresh = audit.usage_of(corpus.read_workflow_files(yaml_rows.join(names, "repo_full_name", "left_semi")))
+    fresh = audit.usage_of(corpus.read_workflow_files(join_small(yaml_rows, names, "repo_full_name", "left_semi")))
     keys = ["repo_full_name", "path"]
     if usage is None:
         new_usage, new_index = fresh, touched

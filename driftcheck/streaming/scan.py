@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from driftcheck import schemas
 from driftcheck.operators import attribution, extract, scan
+from driftcheck.operators.sizing import join_small
 from driftcheck.sources import corpus
 from driftcheck.streaming.commits import commit_batch, committed
 
@@ -71,5 +72,5 @@ def current_usage(spark: SparkSession, out_dir: str, eligible: DataFrame) -> Dat
     newest = versions.groupBy("repo_full_name", "path").agg(F.max("fetched_at").alias("fetched_at"))
     usage = committed(spark, out_dir, "usage", TAGGED_USAGE)
     live = usage.join(newest, ["repo_full_name", "path", "fetched_at"], "left_semi")
-    live = live.join(eligible.select("repo_full_name"), "repo_full_name", "left_semi")
+    live = join_small(live, eligible.select("repo_full_name"), "repo_full_name", "left_semi")
     return live.select(*schemas.USAGE_COLUMNS).distinct()
