@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftcheck import schemas
 from driftcheck.functions.text import py_strip
 from driftcheck.operators.rewrite import BUMP, MODES, PIN
 from driftcheck.operators.tables import insert_set
@@ -223,7 +222,3 @@ def template_fill_inputs(proposals: DataFrame, templates: DataFrame) -> DataFram
     proposed = proposals.where(F.col("outcome") == "proposed").select("repo_full_name", "body")
     joined = proposed.join(templates, "repo_full_name", "inner")
     return joined.select("repo_full_name", F.col("path").alias("template_path"), F.col("content").alias("template"), "body")
-
-
-def ledger_columns() -> list[str]:
-    return [f.name for f in schemas.LEDGER.fields]

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftcheck.operators import attribution, eligibility, extract, findings, scan
-from driftcheck.operators.mentions import outdated_mentions, work_queue
-from driftcheck.operators.sizing import KEYED_BROADCAST_ROWS, broadcast_if_small
+from driftcheck.operators.mentions import MENTION_COLUMNS, outdated_mentions, work_queue
+from driftcheck.operators.ordering import global_rank
+from driftcheck.operators.sizing import KEYED_BROADCAST_ROWS, broadcast_if_small, join_small
 from driftcheck.session import Tables
 from driftcheck.sources import corpus, marketplace, repositories, tags
 
@@ -142,12 +143,20 @@ class Audit:
         return work_queue(self.mentions, self.exclusions)
 
     def queue_with(self, exclusions: DataFrame) -> DataFrame:
+        """The work queue against other exclusions."""
         return work_queue(self.mentions, exclusions)
 
+    def queue_after(self, grown_exclusions: DataFrame) -> DataFrame:
+        """The work queue once the exclusions have grown (they never shrink).
+
+        Equal to ``queue_with(grown_exclusions)`` when the new exclusions hold
+        every old entry, but it starts from the already materialized queue:
+        the newly excluded repositories are removed and the rest re-ranked.
+        """
+        rest = join_small(self.queue.drop("rank"), grown_exclusions.select("repo_full_name"), "repo_full_name", "left_anti")
+        order = [F.asc_nulls_last("stars"), F.asc("repo_full_name"), F.asc("path"), F.asc("line_number")]
+        return global_rank(rest, order).select("rank", *MENTION_COLUMNS)
+
     @cached_property
     def queued_repositories(self) -> DataFrame:
         return self.queue.select("repo_full_name").distinct()
-
-
-def lit_none(type_name: str):
-    return F.lit(None).cast(type_name)

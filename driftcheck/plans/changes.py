@@ -146,7 +146,7 @@ def rerun_after_outcomes(spark: SparkSession, root: str) -> DataFrame:
     recorded = proposals.record_outcomes(first, a.exclusions, a.table("review_log"), a.as_of)
     tables.replace_snapshot(recorded.select(*[f.name for f in schemas.EXCLUSIONS.fields]), f"{store}/exclusions")
     exclusions = tables.read_table(spark, f"{store}/exclusions", schemas.EXCLUSIONS)
-    return proposals_of(a, rewrite.BUMP, queue=a.queue_with(exclusions))
+    return proposals_of(a, rewrite.BUMP, queue=a.queue_after(exclusions))
 
 
 def template_fill_inputs(spark: SparkSession, root: str) -> DataFrame:

@@ -25,6 +25,9 @@ def test_rerun_after_recorded_outcomes(spark, data_dir):
 
     excluded = tables.read_table(spark, f"{store}/exclusions", schemas.EXCLUSIONS)
     second = changes.proposals_of(audit, "bump", queue=audit.queue_with(excluded))
+    assert sorted(tuple(r) for r in audit.queue_after(excluded).collect()) == sorted(
+        tuple(r) for r in audit.queue_with(excluded).collect()
+    )
     again = {r.repo_full_name: r for r in second.collect()}
     assert set(again) == open_again
     assert all(r.outcome == "proposed" for r in again.values())
