@@ -134,3 +134,51 @@ def run_counts(metrics: dict[str, DataFrame]) -> DataFrame:
         row = df.agg(F.count(F.lit(1)).cast("bigint").alias("value")).select(F.lit(name).alias("metric"), "value")
         out = row if out is None else out.unionByName(row)
     return out
+
+
+def case_mismatched_actions(usage: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Actions used under a spelling the catalogue only knows in another letter case.
+
+    Such references stay unknown (the catalogue join is case-sensitive), so
+    their outdated versions are never reported.  One row per used action name
+    that has no exact catalogue key but equals one ignoring case: the
+    catalogue key, references and repositories.  Columns: action_name,
+    catalogue_key, n_references, n_repositories.
+    """
+    keys = catalogue.select(action_key(F.col("owner"), F.col("repo")).alias("catalogue_key")).where(
+        F.col("catalogue_key").isNotNull()
+    ).distinct()
+    per_action = known_usage(usage).groupBy("action_name").agg(
+        F.count(F.lit(1)).alias("n_references"), F.count_distinct("repo_full_name").alias("n_repositories")
+    )
+    unknown = per_action.join(
+        broadcast_if_small(keys.select(F.col("catalogue_key").alias("action_name"))), "action_name", "left_anti"
+    )
+    folded = broadcast_if_small(keys.select("catalogue_key", F.lower("catalogue_key").alias("folded")))
+    matched = unknown.join(folded, F.lower(unknown.action_name) == folded.folded, "inner")
+    return matched.select("action_name", "catalogue_key", "n_references", "n_repositories")
+
+
+def reference_kind(raw):
+    """Why a reference could not be placed on a line: the shape of its raw text."""
+    return (
+        F.when(raw.startswith("./") | raw.startswith("../"), F.lit("local"))
+        .when(raw.startswith("docker://"), F.lit("docker"))
+        .when(~raw.contains("@"), F.lit("no_ref"))
+        .when(F.substring_index(raw, "@", 1).contains("/.github/workflows/"), F.lit("reusable_workflow"))
+        .when(F.size(F.split(F.substring_index(raw, "@", 1), "/")) > 2, F.lit("sub_path"))
+        .otherwise(F.lit("other"))
+    )
+
+
+def unlocated_references(usage: DataFrame) -> DataFrame:
+    """References attributed to no line ("Unknown", -1), counted by kind.
+
+    Kinds: local, docker, no_ref, reusable_workflow, sub_path, other (such as
+    a quoted value or a name with dots).  Columns: kind, n_references,
+    n_repositories.
+    """
+    unknown = usage.where(F.col("line_number") == -1)
+    return unknown.groupBy(reference_kind(F.col("action_raw")).alias("kind")).agg(
+        F.count(F.lit(1)).alias("n_references"), F.count_distinct("repo_full_name").alias("n_repositories")
+    )

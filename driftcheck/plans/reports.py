@@ -70,3 +70,14 @@ def run_counts(spark: SparkSession, root: str) -> DataFrame:
             "changed_statuses": refreshed.where(F.col("changed")),
         }
     )
+
+
+def case_mismatched_actions(spark: SparkSession, root: str) -> DataFrame:
+    """Used actions the catalogue knows only under another letter case."""
+    a = Audit(spark, root)
+    return reports.case_mismatched_actions(a.usage, a.catalogue)
+
+
+def unlocated_references(spark: SparkSession, root: str) -> DataFrame:
+    """References of eligible repositories that no line could be found for, by kind."""
+    return reports.unlocated_references(Audit(spark, root).usage)
