@@ -17,3 +17,15 @@ def test_flagship_plan(spark, data_dir):
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
     assert "PythonMapInArrow" in text or "MapInArrow" in text
+
+
+def test_corpus_is_shuffled_once(spark, data_dir):
+    from driftcheck.plans.audit import Audit
+
+    usage = Audit(spark, f"{data_dir}/sf0.01").usage
+    usage.collect()
+    text = usage._jdf.queryExecution().executedPlan().toString()
+    final = text.split("== Initial Plan ==")[0]
+    repartitions = [ln for ln in final.splitlines() if "REPARTITION_BY_NUM" in ln and "ReusedExchange" not in ln]
+    reused = [ln for ln in final.splitlines() if "ReusedExchange" in ln and "REPARTITION_BY_NUM" in ln]
+    assert len(repartitions) == 1 and len(reused) == 1
