@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,24 +78,35 @@ def scan_errors(spark: SparkSession, root: str) -> DataFrame:
     return scan_problems(Tables(spark, root).workflow_files)
 
 
-def scan(audit: Audit, store: str) -> DataFrame:
+def scan_usage(audit: Audit, store: str) -> DataFrame:
     """Scan the corpus of eligible repositories into the usage table and return it.
 
     Fails when the catalogue, the repositories or the corpus is empty.  Usage
     replaces the previous snapshot; per-file parse problems go to a side table.
+    The YAML stage runs once: its output (references and per-file statuses,
+    no file content) is persisted for the two writes and released after.
     """
     for what, df in (("catalogue", audit.catalogue), ("repositories", audit.repositories), ("corpus", audit.files)):
         if df.limit(1).count() == 0:
             raise ValueError(f"cannot scan: the {what} is empty")
     spark = audit.spark
-    tables.replace_snapshot(audit.usage.select(*schemas.USAGE_COLUMNS), f"{store}/usage")
-    tables.replace_snapshot(scan_problems(audit.eligible_files, audit.fast_yaml), f"{store}/scan_errors")
+    files = audit.eligible_corpus
+    parsed = extract.parse_workflows(files, audit.fast_yaml).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        refs = parsed.where(F.col("error").isNull() | (F.col("error") == extract.NON_STRING_USES))
+        lines = scan.scan_reference_lines(files)
+        usage = attribution.distinct_usage(attribution.usage_first_match(refs, lines))
+        tables.replace_snapshot(usage.select(*schemas.USAGE_COLUMNS), f"{store}/usage")
+        skipped = corpus.skipped_workflow_files(audit.eligible_files).select("repo_full_name", "path", "reason")
+        tables.replace_snapshot(skipped.unionByName(extract.file_parse_errors(parsed)), f"{store}/scan_errors")
+    finally:
+        parsed.unpersist()
     return tables.read_table(spark, f"{store}/usage", schemas.USAGE)
 
 
 def scan_repositories_job(spark: SparkSession, root: str) -> DataFrame:
     """Scan the workflow corpus of eligible repositories into the usage table."""
-    return scan(Audit(spark, root), run_dir(spark, "scan"))
+    return scan_usage(Audit(spark, root), run_dir(spark, "scan"))
 
 
 def write_usage_json(usage: DataFrame, folder: str) -> None:
