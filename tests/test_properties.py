@@ -54,3 +54,25 @@ def test_snapshots_never_overwrite_what_they_read(spark, odd, tmp_path):
     # Replacing a table from a plan that reads its own current snapshot.
     tables.replace_snapshot(current.where(F.col("stars") > 0), table_dir)
     assert rows_of(tables.read_table(spark, table_dir)) == rows_of(first.where(F.col("stars") > 0))
+
+
+def test_usage_json_round_trip_is_exact(spark, odd):
+    from driftcheck.plans import corpus
+
+    assert rows_of(corpus.usage_json_roundtrip(spark, odd)) == rows_of(Audit(spark, odd).usage)
+
+
+def test_usage_json_round_trip_keeps_odd_names(spark, tmp_path):
+    from driftcheck import schemas
+    from driftcheck.plans.corpus import read_usage_json, write_usage_json
+
+    rows = [
+        ("a.b/c.d", ".github/workflows/x.yml", "a/b@v1", "a/b", "v1", 3),
+        (".dot/.repo", "w.yml", "./local", "Unknown", "Unknown", -1),
+        ("ünï/cödé", "w.yml", "x/y@main", "x/y", "main", 1),
+        ("sp ace/r=1%2F", "w.yml", "x/y@v2", "x/y", "v2", 2),
+    ]
+    usage = spark.createDataFrame(rows, schemas.USAGE)
+    folder = str(tmp_path / "json")
+    write_usage_json(usage, folder)
+    assert rows_of(read_usage_json(spark, folder)) == sorted(rows, key=repr)
