@@ -92,13 +92,18 @@ def references_of(text: str, fast: bool = False) -> list[tuple]:
     return rows
 
 
+# Output rows per Arrow batch sent back from the YAML stage; bounds the
+# memory a task holds however many references its files have.
+OUTPUT_BATCH_ROWS = 65536
+
+
 def _extract_batches(fast: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out = {name: [] for name in _OUT_SCHEMA.names}
         for batch in batches:
             repos = batch.column("repo_full_name").to_pylist()
             paths = batch.column("path").to_pylist()
             texts = batch.column("content").to_pylist()
-            out = {name: [] for name in _OUT_SCHEMA.names}
             for repo, path, text in zip(repos, paths, texts):
                 for job_id, step_index, raw, error in references_of(text, fast):
                     out["repo_full_name"].append(repo)
@@ -107,6 +112,10 @@ def _extract_batches(fast: bool):
                     out["step_index"].append(step_index)
                     out["action_raw"].append(raw)
                     out["error"].append(error)
+                if len(out["path"]) >= OUTPUT_BATCH_ROWS:
+                    yield pa.RecordBatch.from_pydict(out, schema=_OUT_SCHEMA)
+                    out = {name: [] for name in _OUT_SCHEMA.names}
+        if out["path"]:
             yield pa.RecordBatch.from_pydict(out, schema=_OUT_SCHEMA)
 
     return run

@@ -70,10 +70,15 @@ def walk_checkout(folder: str) -> Iterator[tuple[str, bytes, dt.datetime]]:
             yield os.path.relpath(full, folder).replace(os.sep, "/"), data, when
 
 
+# A batch of file rows is sent back once it holds this many bytes of content.
+OUTPUT_BATCH_BYTES = 64 << 20
+
+
 def _reader(root: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out = {name: [] for name in _ARROW.names}
+        held = 0
         for batch in batches:
-            out = {name: [] for name in _ARROW.names}
             for repo, dirname in zip(batch.column("repo_full_name").to_pylist(), batch.column("dir_name").to_pylist()):
                 for path, data, when in walk_checkout(os.path.join(root, dirname)):
                     out["repo_full_name"].append(repo)
@@ -81,6 +86,11 @@ def _reader(root: str):
                     out["content"].append(data)
                     out["fetched_at"].append(when)
                     out["blob_sha"].append(git_blob_sha(data))
+                    held += len(data)
+                    if held >= OUTPUT_BATCH_BYTES:
+                        yield pa.RecordBatch.from_pydict(out, schema=_ARROW)
+                        out, held = {name: [] for name in _ARROW.names}, 0
+        if out["path"]:
             yield pa.RecordBatch.from_pydict(out, schema=_ARROW)
 
     return run
