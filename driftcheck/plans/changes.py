@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from driftcheck import schemas
 from driftcheck.operators import proposals, rewrite, tables
+from driftcheck.operators.sizing import join_small
 from driftcheck.plans.audit import Audit
 from driftcheck.session import run_dir
 from driftcheck.sources import corpus, ledger, pulls
@@ -17,8 +18,16 @@ log = logging.getLogger("driftcheck")
 
 
 def patches_of(audit: Audit, mode: str, literal: bool = False, queue: DataFrame | None = None) -> DataFrame:
+    """Patches of one mode for the queue (the audit's own by default).
+
+    Only landed rows of files with a queued mention are read and shuffled:
+    the file keys are applied to the raw rows, before the latest fetch is
+    picked, so every fetch of those files is still considered.
+    """
     q = audit.queue if queue is None else queue
-    return rewrite.rewrite_files(audit.corpus, q, mode, literal)
+    keys = q.select(*corpus.FILE_KEY).distinct()
+    files = join_small(audit.files, keys, corpus.FILE_KEY, "left_semi")
+    return rewrite.rewrite_files(corpus.read_workflow_files(files), q, mode, literal)
 
 
 def bump_versions(spark: SparkSession, root: str, literal: bool = False) -> DataFrame:
