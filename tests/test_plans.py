@@ -29,3 +29,15 @@ def test_corpus_is_shuffled_once(spark, data_dir):
     repartitions = [ln for ln in final.splitlines() if "REPARTITION_BY_NUM" in ln and "ReusedExchange" not in ln]
     reused = [ln for ln in final.splitlines() if "ReusedExchange" in ln and "REPARTITION_BY_NUM" in ln]
     assert len(repartitions) == 1 and len(reused) == 1
+
+
+def test_corpus_scan_prunes_columns_and_pushes_filters(spark, data_dir):
+    from driftcheck.plans.audit import Audit
+
+    usage = Audit(spark, f"{data_dir}/sf0.01").usage
+    usage.collect()
+    scans = [ln for ln in plan_text(usage).splitlines() if "FileScan parquet" in ln and "content" in ln]
+    assert scans
+    for line in scans:
+        assert "blob_sha" not in line
+        assert "EndsWith(path" in line
