@@ -20,23 +20,23 @@ from pyspark.sql import types as T
 POINTER_PREFIX = "_CURRENT-"
 
 
-def _jvm(spark: SparkSession):
+def jvm_of(spark: SparkSession):
     return spark.sparkContext._jvm
 
 
-def _fs(spark: SparkSession, path: str):
-    jpath = _jvm(spark).org.apache.hadoop.fs.Path(path)
+def file_system(spark: SparkSession, path: str):
+    jpath = jvm_of(spark).org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def _child(base: str, leaf: str) -> str:
+def child_path(base: str, leaf: str) -> str:
     return base.rstrip("/") + "/" + leaf if "://" in base else os.path.join(base, leaf)
 
 
-def _write_new_file(spark: SparkSession, path: str, text: str) -> None:
+def write_new_file(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file under a name that does not exist yet: write a sibling, then rename."""
-    fs, target = _fs(spark, path)
-    tmp = _jvm(spark).org.apache.hadoop.fs.Path(path + ".tmp")
+    fs, target = file_system(spark, path)
+    tmp = jvm_of(spark).org.apache.hadoop.fs.Path(path + ".tmp")
     out = fs.create(tmp, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
@@ -44,9 +44,9 @@ def _write_new_file(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not publish {path}")
 
 
-def _read_small_file(spark: SparkSession, path: str) -> str:
-    fs, target = _fs(spark, path)
-    jio = _jvm(spark).java.io
+def read_small_file(spark: SparkSession, path: str) -> str:
+    fs, target = file_system(spark, path)
+    jio = jvm_of(spark).java.io
     reader = jio.BufferedReader(jio.InputStreamReader(fs.open(target), "UTF-8"))
     lines = []
     line = reader.readLine()
@@ -63,14 +63,14 @@ def current_snapshot(spark: SparkSession, table_dir: str) -> str | None:
     Each published snapshot adds a pointer file whose name sorts after the
     earlier ones; the greatest name is current.  Pointers are never rewritten.
     """
-    fs, jdir = _fs(spark, table_dir)
+    fs, jdir = file_system(spark, table_dir)
     if not fs.exists(jdir):
         return None
     names = [st.getPath().getName() for st in fs.listStatus(jdir)]
     pointers = sorted(n for n in names if n.startswith(POINTER_PREFIX) and n.endswith(".json"))
     if not pointers:
         return None
-    return json.loads(_read_small_file(spark, _child(table_dir, pointers[-1])))["snapshot"]
+    return json.loads(read_small_file(spark, child_path(table_dir, pointers[-1])))["snapshot"]
 
 
 def read_table(spark: SparkSession, table_dir: str, schema: T.StructType | None = None) -> DataFrame | None:
@@ -92,9 +92,9 @@ def replace_snapshot(df: DataFrame, table_dir: str) -> str:
     """
     spark = df.sparkSession
     stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    snap = _child(table_dir, f"snapshot-{stamp}")
+    snap = child_path(table_dir, f"snapshot-{stamp}")
     df.write.mode("errorifexists").parquet(snap)
-    _write_new_file(spark, _child(table_dir, f"{POINTER_PREFIX}{stamp}.json"), json.dumps({"snapshot": snap}))
+    write_new_file(spark, child_path(table_dir, f"{POINTER_PREFIX}{stamp}.json"), json.dumps({"snapshot": snap}))
     return snap
 
 
@@ -102,10 +102,10 @@ def replace_snapshot_marked(df: DataFrame, table_dir: str, marker: dict) -> str:
     """replace_snapshot, also leaving ``marker`` as ``_BATCH.json`` inside the snapshot before it turns current."""
     spark = df.sparkSession
     stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    snap = _child(table_dir, f"snapshot-{stamp}")
+    snap = child_path(table_dir, f"snapshot-{stamp}")
     df.write.mode("errorifexists").parquet(snap)
-    _write_new_file(spark, _child(snap, "_BATCH.json"), json.dumps(marker))
-    _write_new_file(spark, _child(table_dir, f"{POINTER_PREFIX}{stamp}.json"), json.dumps({"snapshot": snap}))
+    write_new_file(spark, child_path(snap, "_BATCH.json"), json.dumps(marker))
+    write_new_file(spark, child_path(table_dir, f"{POINTER_PREFIX}{stamp}.json"), json.dumps({"snapshot": snap}))
     return snap
 
 

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from driftcheck.operators.tables import _child, _fs, _read_small_file, _write_new_file
+from driftcheck.operators.tables import child_path, file_system, read_small_file, write_new_file
 
 COMMIT_PREFIX = "_COMMIT-"
 
@@ -23,7 +23,7 @@ def _commit_name(batch_id: int) -> str:
 
 
 def is_committed(spark: SparkSession, out_dir: str, batch_id: int) -> bool:
-    fs, path = _fs(spark, _child(out_dir, _commit_name(batch_id)))
+    fs, path = file_system(spark, child_path(out_dir, _commit_name(batch_id)))
     return fs.exists(path)
 
 
@@ -34,21 +34,21 @@ def commit_batch(spark: SparkSession, out_dir: str, batch_id: int, frames: dict[
     attempt = uuid.uuid4().hex[:12]
     folders = {}
     for name, df in frames.items():
-        folder = _child(out_dir, f"{name}/batch-{batch_id:012d}-{attempt}")
+        folder = child_path(out_dir, f"{name}/batch-{batch_id:012d}-{attempt}")
         df.write.mode("errorifexists").parquet(folder)
         folders[name] = folder
-    _write_new_file(spark, _child(out_dir, _commit_name(batch_id)), json.dumps({"batch": batch_id, "folders": folders}))
+    write_new_file(spark, child_path(out_dir, _commit_name(batch_id)), json.dumps({"batch": batch_id, "folders": folders}))
 
 
 def committed(spark: SparkSession, out_dir: str, name: str, schema: T.StructType) -> DataFrame:
     """All committed rows of one named output, read with ``schema``."""
-    fs, jdir = _fs(spark, out_dir)
+    fs, jdir = file_system(spark, out_dir)
     folders = []
     if fs.exists(jdir):
         for st in fs.listStatus(jdir):
             leaf = st.getPath().getName()
             if leaf.startswith(COMMIT_PREFIX):
-                entry = json.loads(_read_small_file(spark, _child(out_dir, leaf)))
+                entry = json.loads(read_small_file(spark, child_path(out_dir, leaf)))
                 if name in entry["folders"]:
                     folders.append(entry["folders"][name])
     if not folders:

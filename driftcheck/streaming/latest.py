@@ -23,8 +23,8 @@ def _last_batch(spark: SparkSession, state_dir: str) -> int:
     if snap is None:
         return -1
     marker = f"{snap}/_BATCH.json"
-    fs, path = tables._fs(spark, marker)
-    return json.loads(tables._read_small_file(spark, marker))["batch"] if fs.exists(path) else -1
+    fs, path = tables.file_system(spark, marker)
+    return json.loads(tables.read_small_file(spark, marker))["batch"] if fs.exists(path) else -1
 
 
 def merge_latest(state: DataFrame | None, batch: DataFrame, key: list[str]) -> DataFrame:
