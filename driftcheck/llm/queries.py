@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftcheck.llm import byte_bpe, compression_quality, decontamination, pu_toxicity, token_store
+from driftcheck.llm import byte_bpe, compression_quality, decontamination, minmax_dedup, pu_toxicity, token_store
 from driftcheck.llm.rows import fold
 from driftcheck.session import Tables, checkpoint_dir
 
@@ -79,3 +79,8 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     tables = Tables(spark, root)
     found = decontamination.contaminated(tables.documents, tables.benchmark, keep=["doc_id"])
     return found.where(F.size("item_ids") > 0).select(F.col("row.doc_id").alias("doc_id"), "item_ids")
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's near-duplicate component by shingles of four words."""
+    return minmax_dedup.near_duplicates(Tables(spark, root).documents, width=4)
