@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftcheck.llm import byte_bpe, compression_quality, decontamination, minmax_dedup, pu_toxicity, token_store
+from driftcheck.llm import byte_bpe, compression_quality, decontamination, minmax_dedup, pu_toxicity, repeated_passages, token_store
 from driftcheck.llm.rows import fold
 from driftcheck.session import Tables, checkpoint_dir
 
@@ -84,3 +84,9 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's near-duplicate component by shingles of four words."""
     return minmax_dedup.near_duplicates(Tables(spark, root).documents, width=4)
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the 50-word passages that an earlier one has: counts and a digest of what stays."""
+    kept = repeated_passages.without_repeats(Tables(spark, root).documents)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
