@@ -12,10 +12,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftcheck.llm import byte_bpe, compression_quality, decontamination, minmax_dedup, pu_toxicity, repeated_passages, token_store
+from driftcheck.llm import byte_bpe, compression_quality, decontamination, hamming_search, host_trust, minmax_dedup, pu_toxicity, repeated_passages, skip_chain_pii, token_store
 from driftcheck.llm.rows import fold
 from driftcheck.session import Tables, checkpoint_dir
 
+URL_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
+
 
 def tokenizer_file(name: str) -> str:
     return "file://" + os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -90,3 +98,27 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the 50-word passages that an earlier one has: counts and a digest of what stays."""
     kept = repeated_passages.without_repeats(Tables(spark, root).documents)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    return hamming_search.nearest(Tables(spark, root).embeddings, F.col("vec_id") % 100 == 0)
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Every page's host, path, url rule and verdict."""
+    return host_trust.judge(Tables(spark, root).pages, URL_RULES)
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of what patterns find, and all spans."""
+    documents = Tables(spark, root).documents
+    found = skip_chain_pii.find(documents, skip_chain_pii.fit(documents), keep=["doc_id"])
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    count = lambda kind: F.size(F.filter("base", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        F.col("row.doc_id").alias("doc_id"),
+        *[count(kind) for kind in skip_chain_pii.KINDS],
+        F.sha2(joined("base").cast("binary"), 256).alias("base_sha256"),
+        joined("spans").alias("spans"),
+    )
