@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import re
 import sys
 
 import pyarrow as pa
@@ -43,14 +44,53 @@ _OUT_SCHEMA = pa.schema(
 )
 
 
+# Deeper nesting than any workflow has.  A loader recurses once per level, and
+# the C one takes its whole process down when the stack ends.
+MAX_DEPTH = 100
+_LINE_START = re.compile(r"^[ \t?-]*", re.MULTILINE)
+
+
+def _too_deep(text: str, loader) -> bool:
+    """Whether a document nests deeper than MAX_DEPTH, found without recursion.
+
+    Levels need brackets or leading blanks and dashes; only a text with many
+    of them is read as a stream of events.
+    """
+    import yaml
+
+    if text.count("[") + text.count("{") + max(map(len, _LINE_START.findall(text))) <= MAX_DEPTH:
+        return False
+    depth = 0
+    for event in yaml.parse(text, Loader=loader):
+        depth += isinstance(event, yaml.CollectionStartEvent) - isinstance(event, yaml.CollectionEndEvent)
+        if depth > MAX_DEPTH:
+            return True
+    return False
+
+
 def _load(text: str, fast: bool):
     import yaml
 
     loader = getattr(yaml, "CSafeLoader", yaml.SafeLoader) if fast else yaml.SafeLoader
+    if _too_deep(text, loader):
+        raise ValueError(f"nested deeper than {MAX_DEPTH} levels")
     return yaml.load(text, Loader=loader)
 
 
 def references_of(text: str, fast: bool = False) -> list[tuple]:
+    """The rows of one workflow text, see ``_rows_of``.
+
+    A text whose strings are not valid Unicode (an escaped lone surrogate) does not count as YAML.
+    """
+    rows = _rows_of(text, fast)
+    try:
+        "".join(value for row in rows for value in row if isinstance(value, str)).encode()
+    except UnicodeEncodeError:
+        return [(None, None, None, INVALID_YAML)]
+    return rows
+
+
+def _rows_of(text: str, fast: bool) -> list[tuple]:
     """(job_id, step_index, action_raw, error) rows of one workflow text.
 
     A file counts when it parses as YAML 1.1 with the standard tags to a

@@ -87,14 +87,14 @@ def rewrite_ledger_lines(lines: DataFrame, details: DataFrame, host: str = DEFAU
 def ledger_daily(parsed: DataFrame) -> DataFrame:
     """PRs recorded per day, busiest first.
 
-    One PR per pr_url (its smallest line_no) with a non-null date.  Columns:
+    One PR per pr_url: the smallest line_no among its lines with a date.  Columns:
     date, n_prs, day_rank (dense rank by n_prs descending).  Days are few, so
     the ranking window runs over a small table.
     """
     from pyspark.sql import Window
 
-    firsts = parsed.groupBy("pr_url").agg(F.min_by("date", "line_no").alias("date"))
-    per_day = firsts.where(F.col("date").isNotNull()).groupBy("date").agg(F.count(F.lit(1)).alias("n_prs"))
+    firsts = parsed.where(F.col("date").isNotNull()).groupBy("pr_url").agg(F.min_by("date", "line_no").alias("date"))
+    per_day = firsts.groupBy("date").agg(F.count(F.lit(1)).alias("n_prs"))
     w = Window.orderBy(F.desc("n_prs"))
     return per_day.select("date", "n_prs", F.dense_rank().over(w).cast("int").alias("day_rank"))
 

@@ -142,33 +142,32 @@ FILE_INDEX = T.StructType(
 def rescan(audit: Audit, store: str) -> DataFrame:
     """Bring the stored usage table up to date with files fetched since the last run.
 
-    State under ``store``: ``usage``, ``file_index`` (newest fetched_at seen
-    per YAML file) and ``high_water`` (the newest fetched_at processed).  Only
-    landed rows newer than the high-water mark are read and parsed; files
-    they touch lose their old rows and get those of their newest fetch, and
-    untouched files keep theirs.  Without state, everything is scanned.  The
-    new state is written as snapshots; the high-water mark last, so a rerun
-    after a stop redoes the same work and gives the same table.
+    State under ``store``: ``usage`` of all repositories, ``file_index`` (the
+    fetched_at of every YAML file whose usage is stored) and ``high_water``
+    (the newest of them).  A file is parsed again when its newest fetch is
+    later than the indexed one, and parsed first when the index does not have
+    it, however late its row lands.  Files that are parsed lose their old rows;
+    the others keep theirs.  Which repositories are eligible is applied when
+    the table is read, so a change of eligibility needs no scan.  The index is
+    written after the usage: a rerun after a stop redoes the same work and
+    gives the same table.
     """
-    spark = audit.spark
+    spark, keys = audit.spark, ["repo_full_name", "path"]
     usage = tables.read_table(spark, f"{store}/usage", schemas.USAGE)
     index = tables.read_table(spark, f"{store}/file_index", FILE_INDEX)
-    mark = tables.read_table(spark, f"{store}/high_water")
-    hwm = mark.first()["fetched_at"] if mark is not None else None
-    files = audit.files if hwm is None else audit.files.where(F.col("fetched_at") > F.lit(hwm))
-    yaml_rows = files.where(corpus.yaml_suffix(F.col("path")))
-    touched = corpus.latest_fetches(yaml_rows.select("repo_full_name", "path", "content", "fetched_at"))
-    touched = touched.select("repo_full_name", "path", "fetched_at")
-    names = audit.eligible.select("repo_full_name")
-    fresh = audit.usage_of(corpus.read_workflow_files(join_small(yaml_rows, names, "repo_full_name", "left_semi")))
-    keys = ["repo_full_name", "path"]
-    if usage is None:
-        new_usage, new_index = fresh, touched
-    else:
-        new_usage = usage.join(touched.select(*keys), keys, "left_anti").unionByName(fresh)
-        new_index = index.join(touched.select(*keys), keys, "left_anti").unionByName(touched)
+    yaml_rows = audit.files.where(corpus.yaml_suffix(F.col("path")))
+    touched = yaml_rows.groupBy(*keys).agg(F.max("fetched_at").alias("fetched_at"))
+    if index is not None:
+        seen = index.withColumnRenamed("fetched_at", "seen_at")
+        touched = touched.join(seen, keys, "left").where("seen_at is null or fetched_at > seen_at").drop("seen_at")
+    changed = yaml_rows if index is None else yaml_rows.join(touched.select(*keys), keys, "left_semi")
+    new_usage = audit.usage_of(corpus.read_workflow_files(changed))
+    if usage is not None:
+        new_usage = usage.join(touched.select(*keys), keys, "left_anti").unionByName(new_usage)
+    new_index = touched if index is None else index.join(touched, keys, "left_anti").unionByName(touched)
     tables.replace_snapshot(new_usage.select(*schemas.USAGE_COLUMNS), f"{store}/usage")
-    tables.replace_snapshot(new_index, f"{store}/file_index")
+    tables.replace_snapshot(new_index.select(*FILE_INDEX.names), f"{store}/file_index")
     newest = tables.read_table(spark, f"{store}/file_index", FILE_INDEX).agg(F.max("fetched_at").alias("fetched_at"))
     tables.replace_snapshot(newest, f"{store}/high_water")
-    return tables.read_table(spark, f"{store}/usage", schemas.USAGE)
+    stored = tables.read_table(spark, f"{store}/usage", schemas.USAGE)
+    return join_small(stored, audit.eligible.select("repo_full_name"), "repo_full_name", "left_semi").select(*schemas.USAGE_COLUMNS)

@@ -6,7 +6,7 @@ WITH counted AS (
     FROM tracker_lines
     WHERE starts_with(trim(text), '|') AND contains(text, 'hub.example.com')
 )
-SELECT line_no, m.url AS pr_url, m.owner AS owner, m.repo AS repo, CAST(m.number AS INTEGER) AS number,
+SELECT line_no, m.url AS pr_url, m.owner AS owner, m.repo AS repo, TRY_CAST(m.number AS INTEGER) AS number,
        CASE WHEN regexp_full_match(trim(parts[2]), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
             THEN try_strptime(trim(parts[2]), '%Y-%m-%d')::DATE END AS date,
        trim(parts[3]) AS repo_cell,

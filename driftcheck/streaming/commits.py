@@ -1,7 +1,8 @@
 """Exactly-once output of micro-batches without deleting anything.
 
 A micro-batch writes its rows to a fresh folder and then publishes a small
-commit file for its batch id.  A replayed batch whose commit exists is
+commit file for its stream and batch id.  Batch ids start again with a new
+checkpoint, so the stream's own id belongs to the name.  A replayed batch whose commit exists is
 skipped; a folder without a commit (a stopped attempt) is never read.
 """
 
@@ -18,18 +19,24 @@ from driftcheck.operators.tables import child_path, file_system, read_small_file
 COMMIT_PREFIX = "_COMMIT-"
 
 
-def _commit_name(batch_id: int) -> str:
-    return f"{COMMIT_PREFIX}{batch_id:012d}.json"
+def stream_id(spark: SparkSession) -> str:
+    """Inside foreachBatch, the id that the stream's checkpoint keeps across restarts."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
 
 
-def is_committed(spark: SparkSession, out_dir: str, batch_id: int) -> bool:
-    fs, path = file_system(spark, child_path(out_dir, _commit_name(batch_id)))
+def _commit_name(stream: str, batch_id: int) -> str:
+    return f"{COMMIT_PREFIX}{stream}-{batch_id:012d}.json"
+
+
+def is_committed(spark: SparkSession, out_dir: str, stream: str, batch_id: int) -> bool:
+    fs, path = file_system(spark, child_path(out_dir, _commit_name(stream, batch_id)))
     return fs.exists(path)
 
 
 def commit_batch(spark: SparkSession, out_dir: str, batch_id: int, frames: dict[str, DataFrame]) -> None:
     """Write each named frame of one micro-batch, then publish its commit file."""
-    if is_committed(spark, out_dir, batch_id):
+    stream = stream_id(spark)
+    if is_committed(spark, out_dir, stream, batch_id):
         return
     attempt = uuid.uuid4().hex[:12]
     folders = {}
@@ -37,7 +44,7 @@ def commit_batch(spark: SparkSession, out_dir: str, batch_id: int, frames: dict[
         folder = child_path(out_dir, f"{name}/batch-{batch_id:012d}-{attempt}")
         df.write.mode("errorifexists").parquet(folder)
         folders[name] = folder
-    write_new_file(spark, child_path(out_dir, _commit_name(batch_id)), json.dumps({"batch": batch_id, "folders": folders}))
+    write_new_file(spark, child_path(out_dir, _commit_name(stream, batch_id)), json.dumps({"batch": batch_id, "folders": folders}))
 
 
 def committed(spark: SparkSession, out_dir: str, name: str, schema: T.StructType) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Each micro-batch upserts its rows into a small keyed table (the later
 ``fetched_at`` wins, whatever the arrival order) and publishes a new
-snapshot.  The snapshot records the batch id, so a replayed batch is
-skipped.  The state holds one row per key and grows with the number of PRs
+snapshot.  The snapshot records the last batch of every stream that fed it, so a
+replayed batch is skipped and a new checkpoint's batches are not.  The state holds one row per key and grows with the number of PRs
 or catalogue entries, not with the stream.
 """
 
@@ -16,15 +16,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from driftcheck.operators import tables
+from driftcheck.streaming.commits import stream_id
 
 
-def _last_batch(spark: SparkSession, state_dir: str) -> int:
+def _last_batches(spark: SparkSession, state_dir: str) -> dict[str, int]:
+    """The last merged batch by stream id."""
     snap = tables.current_snapshot(spark, state_dir)
     if snap is None:
-        return -1
+        return {}
     marker = f"{snap}/_BATCH.json"
     fs, path = tables.file_system(spark, marker)
-    return json.loads(tables.read_small_file(spark, marker))["batch"] if fs.exists(path) else -1
+    return json.loads(tables.read_small_file(spark, marker))["batches"] if fs.exists(path) else {}
 
 
 def merge_latest(state: DataFrame | None, batch: DataFrame, key: list[str]) -> DataFrame:
@@ -56,12 +58,13 @@ def start(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        if batch_id <= _last_batch(session, state_dir):
+        stream_name, done = stream_id(session), _last_batches(session, state_dir)
+        if batch_id <= done.get(stream_name, -1):
             return
         rows = batch.where(keep) if keep is not None else batch
         state = tables.read_table(session, state_dir, schema)
         merged = merge_latest(state, rows.select(*columns), key)
-        tables.replace_snapshot_marked(merged, state_dir, {"batch": batch_id})
+        tables.replace_snapshot_marked(merged, state_dir, {"batches": {**done, stream_name: batch_id}})
 
     return (
         stream.writeStream.foreachBatch(process)
