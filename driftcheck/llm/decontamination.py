@@ -46,9 +46,14 @@ def words(text: str | None) -> list[str]:
     return WORD.findall(text.lower()) if text else []
 
 
-def runs(found: list[str]) -> set[tuple[str, ...]]:
-    """Runs of RUN words; a shorter text is one run."""
-    return {tuple(found[i : i + RUN]) for i in range(max(1, len(found) - RUN + 1))} if found else set()
+def runs(found: list[str], length: int = RUN) -> set[tuple[str, ...]]:
+    """Runs of ``length`` words; a shorter text is one run."""
+    return {tuple(found[i : i + length]) for i in range(max(1, len(found) - length + 1))} if found else set()
+
+
+def repeats(passage: list[str], part: set[tuple[str, ...]], least: float) -> bool:
+    """Whether a passage has at least the share ``least`` of a part's runs."""
+    return len(part & runs(passage, len(next(iter(part))))) >= least * len(part)
 
 
 def parts(text: str) -> list[set[tuple[str, ...]]]:
@@ -185,12 +190,11 @@ class Index:
         for at in np.flatnonzero(reach.max(axis=1) >= least).tolist():
             own = np.unique(terms[bounds[at] : bounds[at + 3]])
             tops = self.tops[own]
-            there = None
+            passage = found[at * step : (at + 3) * step + 2]
             for group in np.flatnonzero(tops.sum(axis=0) >= least).tolist():
                 first, end = (-(-g * len(self.ids) // GROUPS) for g in (group, group + 1))
                 for item in self.search(own[tops[:, group] > 0].tolist(), least, first, end):
-                    there = there or runs(found[at * step : (at + 3) * step + 2])
-                    if all(len(p & there) >= overlap * len(p) for p in self.parts[item]):
+                    if all(repeats(passage, part, overlap) for part in self.parts[item]):
                         out.add(self.ids[item])
         return sorted(out)
 
@@ -213,16 +217,16 @@ def contaminated(
         F.col("id").isNotNull() & F.col("text").isNotNull()
     )
     shards = max(1, -(-items.count() // INDEX_ITEMS))
-    kept, out = keep or df.columns, None
+    fields, context = [("item_ids", T.ArrayType(T.LongType()))], df.sparkSession.sparkContext
+    found = df.select(F.struct(*[F.col(f"`{c}`") for c in keep or df.columns]).alias("kept"), F.col(text).alias("text"))
+    found = found.withColumn("item_ids", F.array().cast("array<long>"))
     for shard in range(shards):
-        own = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(shards)) == shard) if shards > 1 else items
-        index = df.sparkSession.sparkContext.broadcast(sorted((r["id"], r["text"]) for r in own.collect()))
-        found = over_texts(df, text, kept, finder(index), [("item_ids", T.ArrayType(T.LongType()))])
-        if out is None:
-            out = found
-        else:
-            df, kept, text = out.select("row.*", F.col("item_ids")), kept, text
-    return out
+        own = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(shards)) == shard)
+        index = context.broadcast(sorted((r["id"], r["text"]) for r in own.collect()))
+        more = over_texts(found, "text", found.columns if shard + 1 < shards else ["kept", "item_ids"], finder(index), fields)
+        together = F.array_sort(F.array_union("row.item_ids", "item_ids")).alias("item_ids")
+        found = more.select("row.kept", *(["row.text"] if shard + 1 < shards else []), together)
+    return found.withColumnRenamed("kept", "row")
 
 
 def finder(items):
