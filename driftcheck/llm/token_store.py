@@ -109,7 +109,7 @@ def segment(part: int, number: int, keys: list[int | None], ids: list[bytes]) ->
         "first_key": int(known[0]) if len(known) else None, "last_key": int(known[-1]) if len(known) else None,
         "keys": known.astype("<i8").tobytes(), "seeds": seeds.astype("<u4").tobytes(), "slots": slots.tobytes(),
         "ends": ends.tobytes(), "payload": b"".join(ids),
-    }
+    }
 
 
 class Opened:

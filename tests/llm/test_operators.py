@@ -49,7 +49,7 @@ def odd_documents():
         (1, said(3, 120)), (2, said(3, 120)), (3, None), (4, ""), (5, " \t\n "), (6, "one"), (6, "one"), (None, said(3, 120)),
         (7, said(4, 20) + "\n" + passage + " " + said(5, 30)), (8, said(6, 9) + " " + passage + "\x0b" + said(7, 60)),
         (9, long), (10, long + " tail"), (11, "x" * 3000), (12, "Ünïcode 's  text \x1c!! " * 40), (13, said(3, 120).upper()),
-    ]
+    ]
 
 
 def tokenizer(name: str) -> str:
@@ -174,7 +174,7 @@ def test_personal_data(spark):
     text = "Call +1 (499) 555-6503 or mail a.b@c.example.org, 10.0.0.1 not 10.0.0.256. Card 4111 1111 1111 1111 not 4111 1111 1111 1112."
     assert [(text[s:e], k) for s, e, k in skip_chain_pii.base_spans(text)] == [
         ("+1 (499) 555-6503", "phone"), ("a.b@c.example.org", "email"), ("10.0.0.1", "ip"), ("4111 1111 1111 1111", "card"),
-    ]
+    ]
     repeated = [f"Ring +1 499 555 {n} now. Again: +1 499 555 {n}. Order {n}1234567 is late" for n in range(1000, 1400)]
     field = skip_chain_pii.fit_local(repeated)
     again = "Ring +1 499 555 6503 today, that is 1 499 555 6503, for order 82651234567"
@@ -207,14 +207,14 @@ def test_host_verdicts(spark):
     pages = [
         (1, "http://Good.org/a", link("friend.net")), (2, "http://friend.net/", None), (3, "http://bad.com/de/1", None),
         (4, "http://fan.net/1?q", link("bad.com")), (5, None, None), (6, "no scheme", link("bad.com")), (7, "http://bad.com/fr", ""), (8, "http://good.org", ""),
-    ]
+    ]
     df = spark.createDataFrame(pages, "page_id long, url string, html string")
     got = {r.page_id: tuple(r)[1:] for r in host_trust.judge(df, {"org/": "allow", "com/de/": "block"}).collect()}
     assert got == {
         1: ("good.org", "/a", "org/", "allow"), 2: ("friend.net", "/", None, "allow"), 3: ("bad.com", "/de/1", "com/de/", "block"),
         4: ("fan.net", "/1", None, "block"), 5: ("", "", None, "allow"), 6: ("", "", None, "allow"), 7: ("bad.com", "/fr", None, "block"),
         8: ("good.org", "", None, "allow"),
-    }
+    }
 
 
 def test_empty_tables(spark):
