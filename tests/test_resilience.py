@@ -50,7 +50,7 @@ def test_a_new_checkpoint_does_not_repeat_batch_numbers(spark, data_dir, tmp_pat
         latest.start(
             spark, str(tmp_path / f"details-{wave}"), details.schema, ["owner", "repo", "number"],
             str(tmp_path / "state"), str(tmp_path / f"d{wave}"),
-        ).awaitTermination()
+        ).awaitTermination()
     assert rows_of(scan.current_usage(spark, str(tmp_path / "out"), audit.eligible)) == rows_of(audit.usage)
     keys = latest.state(spark, str(tmp_path / "state"), details.schema).select("owner", "repo", "number")
     assert rows_of(keys) == rows_of(details.select("owner", "repo", "number").distinct())
