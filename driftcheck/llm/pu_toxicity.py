@@ -52,8 +52,8 @@ def features(text: str | None) -> set[str]:
 class Rows:
     """Sets of word numbers as one flat array: the classifier's sparse input."""
 
-    def __init__(self, sets: list[set[str]], number: dict[str, int]):
-        found = [[number[w] for w in s if w in number] for s in sets]
+    def __init__(self, texts: list[str], number: dict[str, int]):
+        found = [[number[w] for w in features(t) if w in number] for t in texts]
         self.flat = np.array([i for row in found for i in row], dtype=np.int64)
         self.row = np.repeat(np.arange(len(found)), [len(r) for r in found])
         self.n, self.width = len(found), len(number)
@@ -65,14 +65,19 @@ class Rows:
         return np.append(np.bincount(self.flat, by_row[self.row], self.width), by_row.sum())
 
 
-def telling(known: list[set[str]], other: list[set[str]]) -> list[str]:
-    """The features that confirmed toxic texts have clearly more often than unlabelled ones, sorted."""
-    seen, around = Counter(w for s in known for w in s), Counter(w for s in other for w in s)
+def telling(known: list[str], other: list[str]) -> list[str]:
+    """The features that confirmed toxic texts have clearly more often than unlabelled ones, sorted.
+
+    Features are counted text by text and never held for all texts at once.
+    """
+    counts = Counter(w for t in known for w in features(t))
+    seen = {w: n for w, n in counts.items() if n >= LEAST_POSITIVES}
+    around = Counter(w for t in other for w in features(t) if w in seen)
     out = []
     for w, n in seen.items():
         share, usual = n / len(known), (around[w] + 1) / (len(other) + 1)
         error = (usual * (1 - min(usual, 0.999)) / len(known)) ** 0.5
-        if n >= LEAST_POSITIVES and share >= LEAST_LIFT * usual and share - usual >= LEAST_ERRORS * error:
+        if share >= LEAST_LIFT * usual and share - usual >= LEAST_ERRORS * error:
             out.append(w)
     return sorted(out)
 
@@ -82,9 +87,8 @@ def fit_local(positive: list[str], unlabelled: list[str], prior: float) -> Toxic
 
     ``prior`` is the share of toxic texts among the unlabelled ones.
     """
-    known, other = [features(t) for t in positive], [features(t) for t in unlabelled]
-    number = {w: i for i, w in enumerate(telling(known, other))}
-    p, u = Rows(known, number), Rows(other, number)
+    number = {w: i for i, w in enumerate(telling(positive, unlabelled))}
+    p, u = Rows(positive, number), Rows(unlabelled, number)
     w = np.zeros(len(number) + 1)
     w[-1] = np.log(prior / (1 - prior))
     if not p.n or not u.n:
