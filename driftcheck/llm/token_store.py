@@ -20,6 +20,7 @@ are not in the index.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
 
@@ -47,7 +48,14 @@ SEGMENT = T.StructType(
 # Keys for each seed, on average.
 BUCKET = 4
 WORD = re.compile(r"[^ \t-\r]+")
-REMEMBERED = 400_000
+# The tokenizer's split pattern as its JSON file spells it, and the same cut for lower-cased texts of plain Latin letters.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d|[\\p{L}]+|[\\p{N}]|[^\\s\\p{L}\\p{N}]+"""
+PLAIN = re.compile(r"[\x00-\x7f\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u017f]*")
+PIECE = re.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d|[a-z\xdf-\xf6\xf8-\u017f]+|[0-9]|[^ \t-\ra-z0-9\xdf-\xf6\xf8-\u017f]+"
+)
+# Words and pieces in memory.
+REMEMBERED = 800_000
 
 
 def mixed(keys: np.ndarray, seed: np.ndarray | int) -> np.ndarray:
@@ -137,7 +145,13 @@ class Opened:
 
 
 class WordEncoder:
-    """The tokenizers library behind a memory of words: this tokenizer never merges across white space."""
+    """The tokenizers library behind a memory of words: this tokenizer never merges across white space.
+
+    Texts of plain Latin letters are cut as the tokenizer's own pattern cuts
+    them, which leaves fewer different pieces to encode; new pieces go through
+    the library many at a time, and the end-of-word mark of each one's last id
+    separates them again.  Other texts are cut at white space only.
+    """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
@@ -145,17 +159,40 @@ class WordEncoder:
         self.tokenizer, self.known = Tokenizer.from_str(tokenizer_json), {}
         if self.tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError("the store keeps 16-bit ids")
+        settings = json.loads(tokenizer_json)
+        mark = settings["model"].get("end_of_word_suffix")
+        self.cuts_pieces = bool(mark) and SPLIT in json.dumps(settings["pre_tokenizer"], ensure_ascii=False)
+        self.last = np.zeros(1 << 16, dtype=bool)
+        if self.cuts_pieces:
+            self.last[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(mark)]] = True
+
+    def cut(self, text: str | None) -> tuple[bool, list[str]]:
+        """Whether the text is cut into single pieces, and its pieces or words."""
+        if self.cuts_pieces and text and "<|" not in text and PLAIN.fullmatch(text):  # "<|" can begin a special token
+            return True, PIECE.findall(text.lower())
+        return False, WORD.findall(text or "")
+
+    def learn(self, pieces: list[str], words: list[str]) -> None:
+        """Encode new pieces and words into the memory."""
+        joined = [" ".join(pieces[i : i + 500]) for i in range(0, len(pieces), 500)]
+        found = self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)
+        ids = np.array([i for got in found for i in got.ids], dtype="<u2")
+        packed, start = ids.tobytes(), 0
+        for piece, stop in zip(pieces, (2 * np.flatnonzero(self.last[ids]) + 2).tolist(), strict=True):
+            self.known[piece] = packed[start:stop]
+            start = stop
+        for word, got in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+            self.known[word] = np.array(got.ids, dtype="<u2").tobytes()
 
     def __call__(self, texts: list[str | None], end: bytes) -> list[bytes]:
-        split = [WORD.findall(t) if t else [] for t in texts]
-        seen = set().union(*split)
-        fresh = list(seen.difference(self.known))
-        for word, got in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)):
-            self.known[word] = np.array(got.ids, dtype="<u2").tobytes()
+        split = [self.cut(t) for t in texts]
+        pieces = set().union(*[found for single, found in split if single])
+        words = set().union(*[found for single, found in split if not single]) - pieces
+        self.learn([p for p in pieces if p not in self.known], [w for w in words if w not in self.known])
         known = self.known.__getitem__
-        out = [b"".join(map(known, found)) + end for found in split]
+        out = [b"".join(map(known, found)) + end for _, found in split]
         if len(self.known) > REMEMBERED:
-            self.known = {w: known(w) for w in seen}
+            self.known = {w: known(w) for w in pieces | words}
         return out
 
 
@@ -168,7 +205,8 @@ def build(df: DataFrame, tokenizer_path: str, path: str, key: str = "doc_id", te
     """
     spark = df.sparkSession
     file = spark.read.format("binaryFile").load(tokenizer_path).head()["content"]
-    tokenizer = spark.sparkContext.broadcast(bytes(file).decode())
+    # A Python worker keeps the broadcast between its tasks, and with it the encoder and its memory.
+    shared = spark.sparkContext.broadcast({"json": bytes(file).decode()})
     rows = df.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     ordered = rows.repartitionByRange("key").sortWithinPartitions("key", "text")
 
@@ -178,7 +216,9 @@ def build(df: DataFrame, tokenizer_path: str, path: str, key: str = "doc_id", te
         from pyspark import TaskContext
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, part, number = WordEncoder(tokenizer.value), TaskContext.get().partitionId(), 0
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = WordEncoder(shared.value["json"])
+        encoder, part, number = shared.value["encoder"], TaskContext.get().partitionId(), 0
         keys, ids, held = [], [], 0
         schema = pa.schema(
             [pa.field(f.name, {"int": pa.int32(), "bigint": pa.int64()}.get(f.dataType.simpleString(), pa.binary())) for f in SEGMENT]

@@ -88,6 +88,19 @@ def test_token_store_keeps_every_document(spark, odd_documents, tmp_path):
     assert token_store.fetch(spark, path, [6, 7, 999]) == {6: [ids("one")] * 2, 7: [ids(odd_documents[8][1])]}
 
 
+def test_remembered_words_encode_like_whole_texts():
+    """Random strings of letters, marks, control characters and odd spaces, made up for the test."""
+    pick = random.Random(5)
+    letters = "abCD '''srtevmld.,;!?<|>09\n\t\r\x0b\x1c\x00éÀßÿŸİſŁŉ×²\x85\xa0Σσς̧́漢字…«»"
+    texts = ["".join(pick.choices(letters[: pick.choice([30, 44, 99])], k=pick.randrange(60))) for _ in range(5000)]
+    texts.append("it's <|endoftext|> WE'LL<|startoftext|>we'll've")
+    with open(tokenizer("word_bpe_49k.json"), encoding="utf-8") as f:
+        encoder = token_store.WordEncoder(f.read())
+    expected = [got.ids for got in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert encoder.cuts_pieces
+    assert [np.frombuffer(x, "<u2").tolist() for x in encoder(texts, b"")] == expected
+
+
 def test_repeated_passages_equal_a_direct_search(spark, odd_documents):
     first: dict = {}
     words = {i: [(t or "").encode().split() for j, t in odd_documents if j == i] for i, _ in odd_documents if i}
