@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from driftcheck.llm.rows import over_texts, ship_by_value
+from driftcheck.llm.rows import over_texts, sample_texts, ship_by_value
 
 ship_by_value(__name__)
 
@@ -105,10 +105,7 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "label", rows: int
         F.col("label").isin(0, 1) & (F.length("text") > 0)
     )
     counts = {r["label"]: r["count"] for r in usable.groupBy("label").count().collect()}
-    samples = {}
-    for value in (0, 1):
-        picked = usable.where(F.col("label") == value).orderBy(F.xxhash64("text"), "text").limit(rows).select("text")
-        samples[value] = [r["text"] for r in picked.collect()]
+    samples = {value: sample_texts(usable.where(F.col("label") == value), rows) for value in (0, 1)}
     prior = (counts.get(1, 0) + 1) / (sum(counts.values()) + 2)
     return fit_local(samples[1], samples[0], prior)
 

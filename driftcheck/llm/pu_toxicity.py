@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from driftcheck.llm.rows import over_texts, ship_by_value
+from driftcheck.llm.rows import over_texts, sample_texts, ship_by_value
 
 ship_by_value(__name__)
 
@@ -127,9 +127,8 @@ def fit(
         F.col("label").isin(0, 1) & F.col("text").isNotNull()
     )
     n, toxic = known.agg(F.count("label"), F.sum("label")).head()
-    some = lambda df, rows: [r["text"] for r in df.orderBy(F.xxhash64("text"), "text").limit(rows).collect()]
-    positive = some(known.where("label = 1").select("text"), positive_rows)
-    others = some(unlabelled.select(F.col(text).alias("text")).where(F.col("text").isNotNull()), unlabelled_rows)
+    positive = sample_texts(known.where("label = 1"), positive_rows)
+    others = sample_texts(unlabelled.select(F.col(text).alias("text")).where(F.col("text").isNotNull()), unlabelled_rows)
     return fit_local(positive, others, ((toxic or 0) + 1) / (n + 2))
 
 

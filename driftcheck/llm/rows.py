@@ -74,6 +74,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def sample_texts(texts: DataFrame, rows: int) -> list[str]:
+    """At most ``rows`` different values of the column ``text``, picked by hash, whatever the partitions are.
+
+    Rows are first narrowed down to the share of hashes that fills the sample
+    with a margin, so what reaches Spark's driver does not grow with the
+    number of tasks.  A text that very many rows repeat counts once.
+    """
+    share = min(1.0, (1.5 * rows + 100) / max(1, texts.count()))
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
+    near = texts.select("text").where(place <= int(share * (1 << 30))).distinct()
+    return [r["text"] for r in near.orderBy(place, "text").limit(rows).collect()]
+
+
 def fold(id_column: Column, parts: int) -> Column:
     """Number from 0 to ``parts`` - 1 that depends on nothing but the id."""
     return F.crc32(id_column.cast("string").cast("binary")) % parts

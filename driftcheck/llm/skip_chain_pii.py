@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from driftcheck.llm.rows import over_texts, ship_by_value
+from driftcheck.llm.rows import over_texts, sample_texts, ship_by_value
 
 ship_by_value(__name__)
 
@@ -193,8 +193,7 @@ def all_spans(text: str, field: Field, base: list[Span]) -> list[Span]:
 
 def fit(df: DataFrame, text: str = "text", rows: int = FIT_ROWS) -> Field:
     """A field learned from at most ``rows`` texts with digits, picked by hash."""
-    some = df.select(F.col(text).alias("text")).where(F.col("text").rlike("[0-9]{3}")).orderBy(F.xxhash64("text"), "text")
-    return fit_local([r["text"] for r in some.limit(rows).collect()])
+    return fit_local(sample_texts(df.select(F.col(text).alias("text")).where(F.col("text").rlike("[0-9]{3}")), rows))
 
 
 def find(df: DataFrame, field: Field, text: str = "text", keep: list[str] | None = None) -> DataFrame:
