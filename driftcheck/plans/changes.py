@@ -82,7 +82,13 @@ def drop_competing(spark: SparkSession, root: str) -> DataFrame:
     return proposals.drop_competing(a.queued_repositories, workflow_prs_of(a))
 
 
-def proposals_of(audit: Audit, mode: str, queue: DataFrame | None = None, patches: DataFrame | None = None) -> DataFrame:
+def proposals_of(
+    audit: Audit,
+    mode: str,
+    queue: DataFrame | None = None,
+    patches: DataFrame | None = None,
+    interactive: bool = True,
+) -> DataFrame:
     """plan_proposals for one mode over a queue (the audit's own by default)."""
     q = audit.queue if queue is None else queue
     p = patches if patches is not None else patches_of(audit, mode, queue=q)
@@ -90,41 +96,65 @@ def proposals_of(audit: Audit, mode: str, queue: DataFrame | None = None, patche
     competition = proposals.drop_competing(queued, workflow_prs_of(audit))
     summaries = proposals.change_summaries(proposals.group_mentions(q), (mode,))
     return proposals.plan_proposals(
-        queued, p, competition, summaries, audit.repositories, audit.table("review_log"), mode, audit.as_of
+        queued, p, competition, summaries, audit.repositories, audit.table("review_log"), mode, audit.as_of, interactive
     )
 
 
-def plan_proposals(spark: SparkSession, root: str, mode: str = rewrite.BUMP) -> DataFrame:
-    """One outcome per queued repository: no change, competing PR, declined or proposed."""
+def plan_proposals(spark: SparkSession, root: str, mode: str = rewrite.BUMP, interactive: bool = True) -> DataFrame:
+    """One outcome per queued repository: no change, competing PR, declined (only if ``interactive``) or proposed."""
     a = Audit(spark, root)
     store = run_dir(spark, f"proposals-{mode}")
-    tables.replace_snapshot(proposals_of(a, mode), f"{store}/proposals")
+    tables.replace_snapshot(proposals_of(a, mode, interactive=interactive), f"{store}/proposals")
     return tables.read_table(spark, f"{store}/proposals")
 
 
-def create_prs(audit: Audit, store: str, mode: str) -> DataFrame:
-    """Plan the changes of one mode and record what follows; returns the proposals.
+def stored_exclusions(audit: Audit, store: str) -> DataFrame | None:
+    """The landed exclusions with those that earlier runs recorded in ``store``; None before the first run."""
+    stored = tables.read_table(audit.spark, f"{store}/exclusions", schemas.EXCLUSIONS)
+    if stored is None:
+        return None
+    return tables.insert_set(audit.exclusions.select(*stored.columns), stored, ["repo_full_name"])
+
+
+def record(audit: Audit, store: str, planned: DataFrame) -> DataFrame:
+    """Add what follows from planned changes to the store's exclusions and ledger; returns the exclusions.
 
-    Writes patches and proposals, adds every finished repository to the
-    exclusions and upserts submitted receipts into the ledger, all as new
-    snapshots under ``store``.  A rerun that reads the written exclusions
-    proposes nothing for finished repositories.
+    Finished repositories join the exclusions; receipts of proposed changes
+    replace ledger rows with the same pr_url.  Both tables start from the
+    landed ones and only grow: rows of earlier runs stay.
     """
-    spark = audit.spark
-    patches = patches_of(audit, mode)
-    tables.replace_snapshot(patches, f"{store}/patches")
-    patches = tables.read_table(spark, f"{store}/patches")
-    planned = proposals_of(audit, mode, patches=patches)
-    tables.replace_snapshot(planned, f"{store}/proposals")
-    planned = tables.read_table(spark, f"{store}/proposals")
-    review_log = audit.table("review_log")
-    exclusions = proposals.record_outcomes(planned, audit.exclusions, review_log, audit.as_of)
-    tables.replace_snapshot(exclusions.select("repo_full_name", "excluded_at", "source"), f"{store}/exclusions")
+    spark, review_log = audit.spark, audit.table("review_log")
+    prior = stored_exclusions(audit, store)
+    exclusions = proposals.record_outcomes(planned, audit.exclusions if prior is None else prior, review_log, audit.as_of)
+    tables.replace_snapshot(exclusions, f"{store}/exclusions")
     submitted = proposals.receipts(review_log).join(
         planned.where(F.col("outcome") == "proposed").select("repo_full_name"), "repo_full_name", "left_semi"
     )
     current = ledger.ledger_table(ledger.parse_ledger(audit.table("tracker_lines")))
+    stored = tables.read_table(spark, f"{store}/ledger", schemas.LEDGER)
+    if stored is not None:
+        current = tables.insert_set(stored.select(*current.columns), current, ["pr_url"])
     tables.replace_snapshot(tables.upsert(current, submitted.select(*current.columns), ["pr_url"]), f"{store}/ledger")
+    return tables.read_table(spark, f"{store}/exclusions")
+
+
+def create_prs(audit: Audit, store: str, mode: str, interactive: bool = True) -> DataFrame:
+    """Plan the changes of one mode and record what follows; returns the proposals.
+
+    Writes patches, proposals, exclusions and the ledger as new snapshots
+    under ``store``.  A rerun on the same store reads its exclusions, so it
+    proposes nothing for finished repositories.  Without ``interactive`` no
+    confirmation is needed.
+    """
+    spark = audit.spark
+    recorded = stored_exclusions(audit, store)
+    queue = audit.queue if recorded is None else audit.queue_after(recorded)
+    tables.replace_snapshot(patches_of(audit, mode, queue=queue), f"{store}/patches")
+    patches = tables.read_table(spark, f"{store}/patches")
+    planned = proposals_of(audit, mode, queue=queue, patches=patches, interactive=interactive)
+    tables.replace_snapshot(planned, f"{store}/proposals")
+    planned = tables.read_table(spark, f"{store}/proposals")
+    record(audit, store, planned)
     log.info("%s proposals: %s", mode, {r["outcome"]: r["n"] for r in planned.groupBy("outcome").agg(F.count(F.lit(1)).alias("n")).collect()})
     return planned
 
@@ -140,9 +170,12 @@ def create_prs_pin_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def record_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    """Exclusions after a bump run: prior entries plus every finished repository."""
-    a = Audit(spark, root)
-    return proposals.record_outcomes(proposals_of(a, rewrite.BUMP), a.exclusions, a.table("review_log"), a.as_of)
+    """Exclusions after a bump run: prior entries plus every finished repository.
+
+    The ledger, with the submitted changes' receipts, is written beside them.
+    """
+    store = run_dir(spark, "outcomes")
+    return record(Audit(spark, root), store, plan_proposals(spark, root))
 
 
 def rerun_after_outcomes(spark: SparkSession, root: str) -> DataFrame:

@@ -51,12 +51,15 @@ def resolve_action_shas(
 ) -> DataFrame:
     """Load tags of pending versioned actions into the tags table and return it.
 
-    Pending actions have no stored tag (all of them when ``force``); their
+    The tags of earlier runs are read from ``store`` unless ``prior_tags`` are
+    given.  Pending actions have no stored tag (all of them when ``force``); their
     tags come from the landed pages and are upserted by (action_name, tag).
     Skipped actions keep their stored rows.
     """
     spark = t.spark
-    prior = prior_tags if prior_tags is not None else spark.createDataFrame([], schemas.TAGS)
+    prior = prior_tags if prior_tags is not None else tables.read_table(spark, f"{store}/tags", schemas.TAGS)
+    if prior is None:
+        prior = spark.createDataFrame([], schemas.TAGS)
     versioned = marketplace.versioned_actions(marketplace.normalize_actions(t.marketplace_pages, t.marketplace_details))
     status = split_by_tags(versioned, prior, force)
     pending = status.where(F.col("status") == "pending").select(F.col("action_key").alias("action_name"))

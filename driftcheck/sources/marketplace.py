@@ -161,11 +161,11 @@ def top_actions(pages: DataFrame, normalized: DataFrame, limit: int = 9900) -> D
     """The first ``limit`` marketplace listings that survive normalization, most-starred first.
 
     Listings are read in (page, position) order from the latest fetch of each
-    page, each slug at its first place.  Columns: rank, name, slug,
+    page, which may list nothing, each slug at its first place.  Columns: rank, name, slug,
     action_key, stars.
     """
     entries = listing_entries(pages)
-    latest_fetch = entries.groupBy("page").agg(F.max("fetched_at").alias("fetched_at"))
+    latest_fetch = pages.groupBy("page").agg(F.max("fetched_at").alias("fetched_at"))
     current = entries.join(latest_fetch, ["page", "fetched_at"], "left_semi").where(F.col("slug").isNotNull())
     first_place = current.groupBy("slug").agg(F.min(F.struct("page", "position")).alias("place"))
     kept = first_place.join(normalized.select("slug", "name", "owner", "repo", "stars"), "slug", "inner")
