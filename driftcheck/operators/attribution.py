@@ -70,6 +70,16 @@ def usage_all_matches(references: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def referenced_lines(references: DataFrame, lines: DataFrame) -> DataFrame:
+    """The scanned lines whose action some reference of the same file uses, each once.
+
+    The lines of usage_all_matches without their references: a file that
+    repeats an action many times gives one row per line, not one per pair.
+    """
+    used = _references(references).select("repo_full_name", "path", F.col("lookup").alias("action_name"))
+    return lines.join(used, FILE_ACTION_KEY, "left_semi")
+
+
 def distinct_usage(usage: DataFrame) -> DataFrame:
     """Whole-row deduplication of usage rows (exact strings and integers)."""
     return usage.select(*schemas.USAGE_COLUMNS).distinct()

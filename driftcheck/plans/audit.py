@@ -130,6 +130,13 @@ class Audit:
     def findings(self) -> DataFrame:
         return findings.find_outdated(self.usage, self.catalogue)
 
+    @cached_property
+    def line_findings(self) -> DataFrame:
+        """Findings over every line of eligible repositories that uses a referenced action, not only the first."""
+        files = self.eligible_corpus
+        lines = attribution.referenced_lines(self.references_of(files), scan.scan_reference_lines(files))
+        return findings.find_outdated(lines, self.catalogue)
+
     @cached_property
     def mentions(self) -> DataFrame:
         return outdated_mentions(self.findings, self.repositories, self.catalogue, self.tags)

@@ -21,13 +21,12 @@ def find_outdated(spark: SparkSession, root: str) -> DataFrame:
     return findings.find_outdated(a.all_usage, a.catalogue)
 
 
-def store_findings(audit: Audit, store: str) -> DataFrame:
-    """Write the findings of the usage table, replacing the previous table, and return them.
+def store_findings(spark: SparkSession, found: DataFrame, store: str) -> DataFrame:
+    """Write findings, replacing the previous table, and return them.
 
     The findings key must be unique; the count of outdated findings is logged.
     """
-    spark = audit.spark
-    tables.replace_snapshot(audit.findings, f"{store}/findings")
+    tables.replace_snapshot(found, f"{store}/findings")
     out = tables.read_table(spark, f"{store}/findings", schemas.FINDINGS)
     tables.assert_unique(out, findings.FINDING_KEY, "findings")
     log.info("findings: %d outdated", out.where(F.col("is_outdated")).count())
@@ -36,7 +35,12 @@ def store_findings(audit: Audit, store: str) -> DataFrame:
 
 def find_outdated_actions_job(spark: SparkSession, root: str) -> DataFrame:
     """Flag every attributed workflow line whose action's major is behind the catalogue, storing findings."""
-    return store_findings(Audit(spark, root), run_dir(spark, "findings"))
+    return store_findings(spark, Audit(spark, root).findings, run_dir(spark, "findings"))
+
+
+def find_outdated_all_lines_job(spark: SparkSession, root: str) -> DataFrame:
+    """Flag every line that uses an outdated action, also further lines of a file with the same action."""
+    return store_findings(spark, Audit(spark, root).line_findings, run_dir(spark, "line-findings"))
 
 
 def comparable_usage(spark: SparkSession, root: str) -> DataFrame:
