@@ -9,12 +9,13 @@ divided by the number of bytes; probing those values in every index finds
 every code within the radius.  What is found is ranked by the exact distance.
 
 Queries are searched in blocks of bounded size against all rows.  The radius
-is learned so that it holds nearly all true neighbours in the sample; a query
-with too few vectors within it is searched again without a radius.
+is learned so that it holds nearly all true neighbours in the sample, in which
+every id counts once; a query with too few vectors within it is searched again
+without a radius.
 
 Vectors that are null or zero or hold null or non-finite components take no
 part, nor do those of another length than most.  Rows that repeat a query's id
-are not its neighbours.
+are not its neighbours; rows that repeat another id and vector are one neighbour.
 """
 
 from __future__ import annotations
@@ -92,7 +93,12 @@ def search_block(rows: DataFrame, queries: list, mean: np.ndarray, turns: np.nda
                 places = np.arange(len(own)) if radius is None else probe(code, codes, index, radius)
                 places = places[own[places] != query_id]
                 score = np.sqrt(((x[places] - vector) ** 2).sum(axis=1))
-                best = np.lexsort((own[places], score))[:k]
+                best = np.lexsort((own[places], score))
+                near, far = own[places][best], score[best]
+                # Repeated rows are one neighbour, so they go before the cut to k.
+                new = np.ones(len(best), dtype=bool)
+                new[1:] = (near[1:] != near[:-1]) | (far[1:] != far[:-1])
+                best = best[new][:k]
                 for column, values in zip(out, (np.full(len(best), query_id), own[places][best], score[best])):
                     column.append(values)
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in out], names=["query_id", "vec_id", "score"])
@@ -117,7 +123,10 @@ def nearest(df: DataFrame, is_query, k: int = 10, vec_id: str = "vec_id", vector
     if sizes is None:
         return empty
     rows = usable.where(F.size("vector") == sizes["n"])
-    sample = np.array([r[0] for r in rows.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("vector").collect()])
+    place = F.xxhash64("vec_id")
+    last = rows.select(place.alias("at")).distinct().orderBy("at").limit(SAMPLE).agg(F.max("at")).head()[0]
+    picked = rows.where(place <= last).dropDuplicates(["vec_id"]).orderBy(place)
+    sample = np.array([r[0] for r in picked.select("vector").collect()])
     mean, turns = learn_rotations(sample)
     radius = learn_radius(sample, codes_of(sample, mean, turns), k)
     queries = stored(rows.where(is_query).dropDuplicates(["vec_id"]), "queries")

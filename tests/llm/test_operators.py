@@ -215,6 +215,17 @@ def test_nearest_vectors(spark):
     assert len(few) == 2 and hamming_search.nearest(df.where("false"), F.col("vec_id") == 0).count() == 0
 
 
+def test_repeated_vectors_take_one_place(spark):
+    x = np.random.default_rng(8).normal(size=(60, 8))
+    x[1] = x[0] + 1e-3
+    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(1, x[1].tolist())] * 30
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
+    far = np.sqrt(((x - x[0]) ** 2).sum(axis=1))
+    for is_query in (F.col("vec_id") == 0, F.col("vec_id") < 5):
+        got = hamming_search.nearest(df, is_query, k=10).where("query_id = 0").orderBy("rank").collect()
+        assert [r.vec_id for r in got] == np.argsort(far)[1:11].tolist()
+
+
 def test_host_verdicts(spark):
     link = '<a href="http://{}/x">x</a>'.format
     pages = [
