@@ -27,12 +27,16 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that is alike in five-word shingles: the one with the smallest id.
 
-    Rows without an id stay; repeated rows of a kept document become one.
+    A document is an id with a text, so unrelated texts that share an id all
+    stay.  Rows without an id stay; repeated rows of a kept document become one.
     """
-    found = minmax_dedup.near_duplicates(docs, width=5)
-    dropped = found.where(~F.col("kept")).select("doc_id").distinct()
-    kept = docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(kept.where("doc_id is null"))
+    known = docs.where("doc_id is not null").withColumn("_key", F.xxhash64("doc_id", "text"))
+    found = minmax_dedup.near_duplicates(known, doc_id="_key", width=5)
+    groups = found.select(F.col("doc_id").alias("_key"), "component_id").distinct()
+    named = groups.join(known.select("_key", "doc_id").distinct(), "_key")
+    first = named.groupBy("component_id").agg(F.min(F.struct("doc_id", "_key")).alias("first")).select("first._key")
+    kept = known.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+    return kept.unionByName(docs.where("doc_id is null"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from driftcheck.llm import (
     byte_bpe,
     compression_quality,
@@ -139,6 +140,13 @@ def test_near_duplicates_equal_all_pairs(spark, odd_documents):
     assert {(r.doc_id, r.n_shingles, r.component_id, r.kept) for r in got} == {(i, len(s), names[i], names[i] == i) for i, s in sets.items()}
 
 
+def test_unrelated_texts_with_one_id_stay(spark):
+    docs = [(1, said(1, 50)), (1, said(2, 50)), (1, said(2, 50)), (2, said(1, 50)), (3, None), (3, ""), (None, said(1, 50))]
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, table(spark, docs), "")
+    want = [(1, said(1, 50)), (1, said(2, 50)), (3, None), (3, ""), (None, said(1, 50))]
+    assert sorted(map(str, kept.collect())) == sorted(map(str, table(spark, want).collect()))
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 90), (90, 100), (5, 5)], "a long, b long")
     assert {tuple(r) for r in components(links).collect()} == {(i, 1) for i in range(1, 61)} | {(90, 90), (100, 90)}
