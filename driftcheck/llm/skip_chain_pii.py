@@ -39,8 +39,9 @@ MENTION = re.compile(r"[^\s@]+@[^\s@]+|\+?[0-9(][0-9(). -]*[0-9]")
 NOT_DIGIT = re.compile(r"[^0-9]")
 # Texts to learn from, steps, and rounds of messages.
 FIT_ROWS, STEPS, RATE, RIDGE, ROUNDS = 3000, 300, 0.5, 1e-3, 8
-# Same trailing digits that make two numbers similar.
-SIMILAR_DIGITS = 9
+# Same trailing digits that make two numbers similar, and digits of the
+# shortest number that is linked to one found by a pattern if it ends it.
+SIMILAR_DIGITS, LOCAL_DIGITS = 9, 7
 
 Span = tuple[int, int, str]
 
@@ -97,8 +98,11 @@ def mentions(text: str, spans: list[Span]) -> Mentions:
             nodes.append((m.start(), m.end(), 0))
     nodes.sort()
     last: dict[str, int] = {}
+    # By digits: the last pattern span with this end, and shorter numbers that have met none yet.
+    known: dict[str, int] = {}
+    waiting: dict[str, list[int]] = {}
     skips = []
-    for at, (start, end, _) in enumerate(nodes):
+    for at, (start, end, label) in enumerate(nodes):
         found = text[start:end]
         digits = NOT_DIGIT.sub("", found)
         key = found.lower().strip(".,;:!?") if "@" in found else digits[-SIMILAR_DIGITS:]
@@ -106,6 +110,15 @@ def mentions(text: str, spans: list[Span]) -> Mentions:
             if key in last:
                 skips.append((last[key], at))
             last[key] = at
+        if label and "@" not in found:
+            for tail in (digits[-n:] for n in range(LOCAL_DIGITS, min(len(digits), SIMILAR_DIGITS))):
+                skips += [(shorter, at) for shorter in waiting.pop(tail, [])]
+                known[tail] = at
+        elif "@" not in found and LOCAL_DIGITS <= len(digits) < SIMILAR_DIGITS:
+            if digits in known:
+                skips.append((known[digits], at))
+            else:
+                waiting.setdefault(digits, []).append(at)
     forms = np.array([form(text[s:e]) for s, e, _ in nodes]).reshape(len(nodes), -1)
     return Mentions([n[:2] for n in nodes], forms, np.array([n[2] for n in nodes], dtype=int), skips)
 
@@ -122,25 +135,30 @@ class Field:
 def fit_local(texts: list[str], seed: int = 3) -> Field:
     """Weights by pseudo-likelihood: each mention's label from its form and its neighbours' labels.
 
-    The patterns' labels are the ones to learn.  Half of the mentions hide
-    their form, so that the weights of the links carry what forms cannot.
+    The patterns' labels are the ones to learn.  A mention without a label that
+    is linked to a labelled one may be a shorter form of it, which patterns
+    cannot judge, so neither it nor that link is learned from.  Half of the
+    mentions hide their form, so that the weights of the links carry what forms
+    cannot.
     """
     documents = [m for t in texts if len((m := mentions(t, base_spans(t))).labels)]
     width, n = len(KINDS) + 1, sum(len(m.labels) for m in documents)
     if not n:
         return Field(np.zeros((len(form("0")), width)), np.zeros((width, width)), np.zeros((width, width)))
     labels = np.concatenate([m.labels for m in documents])
-    chain, skip, offset = np.zeros((n, width)), np.zeros((n, width)), 0
+    chain, skip, judged, offset = np.zeros((n, width)), np.zeros((n, width)), np.ones(n, dtype=bool), 0
     for m in documents:
         size = len(m.labels)
-        links = [(chain, i, i + 1) for i in range(size - 1)] + [(skip, i, j) for i, j in m.skips]
+        sure = [(i, j) for i, j in m.skips if (m.labels[i] > 0) == (m.labels[j] > 0)]
+        judged[[offset + (j if m.labels[i] else i) for i, j in set(m.skips) - set(sure)]] = False
+        links = [(chain, i, i + 1) for i in range(size - 1)] + [(skip, i, j) for i, j in sure]
         for table, i, j in links:
             table[offset + i, m.labels[j]] += 1
             table[offset + j, m.labels[i]] += 1
         offset += size
     forms = np.concatenate([m.forms for m in documents])
     forms = forms * (np.random.default_rng(seed).random(n) < 0.5)[:, None]
-    x, target = np.column_stack([forms, chain, skip]), np.eye(width)[labels]
+    x, target, n = np.column_stack([forms, chain, skip])[judged], np.eye(width)[labels[judged]], judged.sum()
     w = np.zeros((x.shape[1], width))
     for _ in range(STEPS):
         p = np.exp(x @ w - (x @ w).max(axis=1, keepdims=True))
@@ -178,7 +196,9 @@ def all_spans(text: str, field: Field, base: list[Span]) -> list[Span]:
 
     A mention that is like no other has only its form to go by, which the
     patterns have judged; so the field runs where some mention without a label
-    is linked to another one.
+    is linked to another one.  Without any pattern span there is nothing known
+    that a mention could repeat: equal numbers there have all failed the
+    patterns' checks, such as a card's check digit.
     """
     if not base:
         return base

@@ -207,6 +207,16 @@ def test_personal_data(spark):
     assert hidden[1] == "Ring <phone> today, that is <phone>, for order 82651234567" and hidden[2] is None
 
 
+def test_local_forms_of_known_numbers_are_found():
+    # Made-up phone and order numbers.
+    texts = [f"Ring +1 499 555 {n}, again +1 499 555 {n}. Here 555-{n}. Order {n}123 is late" for n in range(1000, 1400)]
+    field = skip_chain_pii.fit_local(texts)
+    text = "Dial 555-6503, 555 6503 or 9555-6503. From abroad +1 499 955 56503, then 5556503; not 555-6504."
+    spans = skip_chain_pii.all_spans(text, field, skip_chain_pii.base_spans(text))
+    assert [text[s:e] for s, e, _ in spans] == ["555-6503", "555 6503", "9555-6503", "+1 499 955 56503", "5556503"]
+    assert {kind for _, _, kind in spans} == {"phone"}
+
+
 def test_nearest_vectors(spark):
     x = np.random.default_rng(1).normal(size=(800, 16))
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(900, None), (901, [0.0] * 16), (902, [math.nan] * 16), (903, [1.0]), (5, x[5].tolist())]
