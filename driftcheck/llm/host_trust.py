@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from driftcheck.llm.rows import stored
 
-DAMPING, STEPS, SETTLED = 0.85, 20, 1e-4
+DAMPING, SETTLED = 0.85, 1e-4
 LINK = r"""(?i)href\s*=\s*["']?[a-z][a-z0-9+.-]*://([^/?#"'\s>]+)"""
 
 
@@ -42,21 +42,24 @@ def rule_of(rules: dict[str, str]) -> Column:
 
 
 def spread(edges: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Personalised PageRank: host and score, from seeds (host, seed) along edges (source, target, share)."""
-    score = stored(seeds.select("host", (F.col("seed") * (1 - DAMPING)).alias("score")), "trust")
-    base = score
-    for _ in range(STEPS):
+    """Personalised PageRank: host and score, from seeds (host, seed) along edges (source, target, share).
+
+    Scores only grow.  Steps go on until no host's score grows by more than
+    SETTLED of itself, so every host that a seed reaches has one, however far
+    away it is.  What all scores together still lack is then at most
+    DAMPING / (1 - DAMPING) * SETTLED of their sum, or 0.06%.
+    """
+    edges, none = stored(edges, "edges"), F.lit(0.0)
+    base = stored(seeds.select("host", (F.col("seed") * (1 - DAMPING)).alias("score"), none.alias("before")), "trust")
+    score = base
+    while not score.where(F.col("score") - F.col("before") > F.col("score") * SETTLED).isEmpty():
         passed = edges.join(score, edges.source == score.host).select(
-            F.col("target").alias("host"), (F.col("score") * F.col("share") * DAMPING).alias("score")
-        )
-        after = stored(passed.unionByName(base).groupBy("host").agg(F.sum("score").alias("score")), "trust")
-        change = after.withColumnRenamed("score", "new").join(score, "host", "full").select(
-            F.sum(F.abs(F.coalesce("new", F.lit(0.0)) - F.coalesce("score", F.lit(0.0))))
+            F.col("target").alias("host"), (F.col("score") * F.col("share") * DAMPING).alias("score"), none.alias("before")
         )
-        moved, score = change.head()[0] or 0.0, after
-        if moved < SETTLED:
-            break
-    return score
+        held = score.select("host", none.alias("score"), F.col("score").alias("before"))
+        sums = [F.sum(c).alias(c) for c in ("score", "before")]
+        score = stored(passed.unionByName(base).unionByName(held).groupBy("host").agg(*sums), "trust")
+    return score.select("host", "score")
 
 
 def shares(links: DataFrame, source: str, target: str) -> DataFrame:

@@ -259,6 +259,13 @@ def test_host_verdicts(spark):
     }
 
 
+def test_distrust_reaches_far_hosts(spark):
+    pages = [(i, f"http://h{i}.net/", f'<a href="http://h{i - 1}.net/">x</a>') for i in range(1, 26)] + [(0, "http://h0.net/", None)]
+    df = spark.createDataFrame([*pages, (99, "http://apart.net/", None)], "page_id long, url string, html string")
+    got = {r.page_id: r.verdict for r in host_trust.judge(df, {"h0.net/": "block"}).collect()}
+    assert got.pop(99) == "allow" and set(got.values()) == {"block"}
+
+
 def test_empty_tables(spark):
     none = table(spark, [(1, "x")]).where("false")
     assert repeated_passages.without_repeats(none).count() == minmax_dedup.near_duplicates(none).count() == 0
