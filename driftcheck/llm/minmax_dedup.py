@@ -9,7 +9,8 @@ confirmed on their full shingle sets before it counts.
 Documents with equal sets are one class from the start, represented by their
 smallest id, so a group of copies of any size is one member afterwards.
 Within a band value, members are compared with one pivot first; only members
-of different components are compared further.
+of different components are compared further.  Where very many are left, such as
+different documents around the same boilerplate, they meet by rare shingles.
 
 Null, empty and wordless texts have no shingles and no links.  Rows without an
 id are left out.  Repeated rows are rows of one class; an id with several
@@ -19,7 +20,7 @@ texts belongs to the component that its texts connect.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,6 +32,8 @@ ship_by_value(__name__)
 
 # Rounds in which each band value's members are compared with one pivot only.
 PIVOT_ROUNDS = 2
+# Members of a band value up to which they are then compared each with each.
+CROWD = 64
 # 80 functions give 160 values, 32 bands of 5.  Sets with a similarity of 0.8
 # share no band with a probability of 3 in a million.
 FUNCTIONS, BAND, BANDS = 80, 5, 32
@@ -109,13 +112,52 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.mapInArrow(run, "a long, b long")
 
 
+def meetings(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of ``docs`` (doc_id, component), among them all of different components that are alike.
+
+    With every set in the same order, rare shingles first, two sets that share
+    enough also share a shingle near their beginnings: the smaller set within
+    what it can lack of a set of its own size, the larger one within what it
+    can lack of any smaller one.  Boilerplate comes late in that order.
+    """
+
+    def unpack(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            held = [np.frombuffer(v.as_buffer(), dtype=np.int64) for v in batch.column("shingles")]
+            if held:
+                sizes = np.array([len(v) for v in held])
+                columns = [np.repeat(batch.column(c).to_numpy(), sizes) for c in ("doc_id", "component", "own")]
+                arrays = [pa.array(c) for c in (*columns, np.repeat(sizes, sizes), np.concatenate(held))]
+                yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "component", "own", "size", "shingle"])
+
+    own = sets.join(docs, "doc_id").withColumn("own", F.xxhash64("shingles")).dropDuplicates(["doc_id", "own"])
+    fields = "doc_id long, component long, own long, size long, shingle long"
+    single = stored(own.select("doc_id", "component", "own", "shingles").mapInArrow(unpack, fields), "shingle-rows")
+    shared = single.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    whole = Window.partitionBy("doc_id", "own")
+    # Shingles that no other set has come first; they need no row.
+    place = F.col("size") - F.count("*").over(whole) + F.row_number().over(whole.orderBy("n", "shingle"))
+    early = single.join(shared, "shingle").withColumn("place", place).drop("n", "own")
+    early = stored(early.where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * percent / 100) + 1), "early-shingles")
+    small = early.where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * 2 * percent / (100 + percent)) + 1)
+    small = small.select("shingle", F.col("component").alias("here"), F.col("doc_id").alias("a"), F.col("size").alias("size_a"))
+    large = early.select("shingle", F.col("component").alias("there"), F.col("doc_id").alias("b"), F.col("size").alias("size_b"))
+    # Components meet first, so that members of one never do.
+    met = small.select("shingle", "here").distinct().join(large.select("shingle", "there").distinct(), "shingle")
+    met = met.where("here <> there").join(small, ["shingle", "here"]).join(large, ["shingle", "there"])
+    return met.where((F.col("size_a") <= F.col("size_b")) & (F.col("size_a") * 100 >= F.col("size_b") * percent)).select("a", "b")
+
+
 def links_between(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Confirmed links that connect everything connected among ``members`` (band, doc_id, size).
 
     In the first rounds a band value's members meet one pivot, another one
     each time.  Most groups are one component by then and drop out.  Last,
     all members of different components that still share a band value are
-    compared, so that no component stays split.
+    compared, so that no component stays split; of more than CROWD members,
+    only those that can be alike by their rare shingles.
     """
     fits = F.col("size") * 100 >= F.col("other_size") * percent
     fits &= F.col("other_size") * 100 >= F.col("size") * percent
@@ -128,16 +170,22 @@ def links_between(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
             now = members.join(known, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
         state = F.struct(F.xxhash64("doc_id", F.lit(turn)), "doc_id", "size", "component")
         open_bands = now.groupBy("band").agg(
-            F.min(state).alias("pivot"), F.min("component").alias("low"), F.max("component").alias("high")
+            F.min(state).alias("pivot"), F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")
         ).where("low < high")
+        crowded = None
         if turn < PIVOT_ROUNDS:
             met = now.join(open_bands.select("band", "pivot.*").toDF("band", "_", "other", "other_size", "there"), "band")
         else:
-            left = now.join(open_bands.select("band"), "band", "left_semi")
+            crowded = now.join(open_bands.where(F.col("n") > CROWD).select("band"), "band", "left_semi")
+            crowded = stored(crowded.select("doc_id", "component").distinct(), "crowded")
+            left = now.join(open_bands.where(F.col("n") <= CROWD).select("band"), "band", "left_semi")
             right = left.toDF(*[{"doc_id": "other", "size": "other_size", "component": "there"}.get(c, c) for c in left.columns])
             met = left.join(right, "band").where("doc_id < other")
         pairs = met.where((F.col("component") != F.col("there")) & fits)
-        pairs = pairs.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
+        pairs = pairs.select(F.col("doc_id").alias("a"), F.col("other").alias("b"))
+        if crowded is not None and not crowded.isEmpty():
+            pairs = pairs.unionByName(meetings(crowded, sets, percent))
+        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         found = stored(confirmed(pairs, sets, percent), "confirmed")
         links = found if links is None else links.unionByName(found)
     return links

@@ -118,7 +118,10 @@ def test_repeated_passages_equal_a_direct_search(spark, odd_documents):
     assert [(r.n_removed, r.n_words) for r in got if r.doc_id is None] == [(0, 120)]
 
 
-def test_near_duplicates_equal_all_pairs(spark, odd_documents):
+@pytest.mark.parametrize("limits", [{}, {"PIVOT_ROUNDS": 0, "CROWD": 1}])
+def test_near_duplicates_equal_all_pairs(spark, odd_documents, monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(minmax_dedup, name, value)
     rows = [r for r in odd_documents if r[0]]
     for group in range(4):  # chains of edits: neighbours are alike, ends are not
         text = said(100 + group, 150).split()
@@ -140,6 +143,19 @@ def test_near_duplicates_equal_all_pairs(spark, odd_documents):
     assert {(r.doc_id, r.n_shingles, r.component_id, r.kept) for r in got} == {(i, len(s), names[i], names[i] == i) for i, s in sets.items()}
 
 
+def test_documents_around_one_boilerplate_rarely_meet(spark, monkeypatch):
+    same, compared, confirmed = said(1, 164), [], minmax_dedup.confirmed
+    rows = [(i, f"{same} {said(1000 + i, 36)}") for i in range(300)] + [(300, f"{same} {said(1299, 36)} more")]
+
+    def count(pairs, *rest):
+        compared.append(pairs.count())
+        return confirmed(pairs, *rest)
+
+    monkeypatch.setattr(minmax_dedup, "confirmed", count)
+    got = {r.doc_id: r.component_id for r in minmax_dedup.near_duplicates(table(spark, rows)).collect()}
+    assert got == {i: min(i, 299) for i in range(301)} and compared[-1] < 15_000
+
+
 def test_unrelated_texts_with_one_id_stay(spark):
     docs = [(1, said(1, 50)), (1, said(2, 50)), (1, said(2, 50)), (2, said(1, 50)), (3, None), (3, ""), (None, said(1, 50))]
     kept = corpus_pipeline.keep_one_of_near_copies(spark, table(spark, docs), "")
