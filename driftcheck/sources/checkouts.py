@@ -3,10 +3,10 @@
 Spark's file readers skip hidden folders such as ``.github/`` and drop files
 whose names start with "_", which are exactly the files this audit needs.
 The walk therefore runs in a ``mapInArrow`` stage over a manifest of
-repositories: each task lists and reads the checkouts of its share of the
-manifest.  The manifest (``repo_full_name``, ``dir_name``) names the folder
-of each repository below ``root``; its rows are spread over tasks so one
-large checkout does not hold up the others.
+repositories, which only lists paths.  The paths are then spread over all
+tasks and read, so the files of one large checkout are read by many.  The
+manifest (``repo_full_name``, ``dir_name``) names the folder of each
+repository below ``root``.
 """
 
 from __future__ import annotations
@@ -50,24 +50,29 @@ def git_blob_sha(data: bytes) -> str:
     return hashlib.sha1(b"blob %d\0" % len(data) + data).hexdigest()
 
 
-def walk_checkout(folder: str) -> Iterator[tuple[str, bytes, dt.datetime]]:
-    """(relative path, bytes, modification time) of every regular file below ``folder``.
+def walk_checkout(folder: str) -> Iterator[str]:
+    """Relative path of every regular file below ``folder``.
 
     Hidden folders and files are included; the ``.git`` folder is not part of
     the checkout.  A missing folder yields nothing.
     """
-    if not os.path.isdir(folder):
-        return
     for dirpath, dirnames, filenames in os.walk(folder):
         dirnames[:] = sorted(d for d in dirnames if not (dirpath == folder and d == ".git"))
         for name in sorted(filenames):
             full = os.path.join(dirpath, name)
-            if not os.path.isfile(full):
-                continue
-            with open(full, "rb") as fh:
-                data = fh.read()
-            when = dt.datetime.fromtimestamp(os.path.getmtime(full), dt.timezone.utc).replace(tzinfo=None)
-            yield os.path.relpath(full, folder).replace(os.sep, "/"), data, when
+            if os.path.isfile(full):
+                yield os.path.relpath(full, folder)
+
+
+def _lister(root: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for repo, dirname in zip(batch.column("repo_full_name").to_pylist(), batch.column("dir_name").to_pylist()):
+                files = list(walk_checkout(os.path.join(root, dirname)))
+                columns = [pa.array(c, pa.string()) for c in ([repo] * len(files), [dirname] * len(files), files)]
+                yield pa.RecordBatch.from_arrays(columns, names=["repo_full_name", "dir_name", "file"])
+
+    return run
 
 
 # A batch of file rows is sent back once it holds this many bytes of content.
@@ -79,17 +84,20 @@ def _reader(root: str):
         out = {name: [] for name in _ARROW.names}
         held = 0
         for batch in batches:
-            for repo, dirname in zip(batch.column("repo_full_name").to_pylist(), batch.column("dir_name").to_pylist()):
-                for path, data, when in walk_checkout(os.path.join(root, dirname)):
-                    out["repo_full_name"].append(repo)
-                    out["path"].append(path)
-                    out["content"].append(data)
-                    out["fetched_at"].append(when)
-                    out["blob_sha"].append(git_blob_sha(data))
-                    held += len(data)
-                    if held >= OUTPUT_BATCH_BYTES:
-                        yield pa.RecordBatch.from_pydict(out, schema=_ARROW)
-                        out, held = {name: [] for name in _ARROW.names}, 0
+            for repo, dirname, file in zip(*(batch.column(c).to_pylist() for c in ("repo_full_name", "dir_name", "file"))):
+                full = os.path.join(root, dirname, file)
+                with open(full, "rb") as fh:
+                    data = fh.read()
+                when = dt.datetime.fromtimestamp(os.path.getmtime(full), dt.timezone.utc).replace(tzinfo=None)
+                out["repo_full_name"].append(repo)
+                out["path"].append(file.replace(os.sep, "/"))
+                out["content"].append(data)
+                out["fetched_at"].append(when)
+                out["blob_sha"].append(git_blob_sha(data))
+                held += len(data)
+                if held >= OUTPUT_BATCH_BYTES:
+                    yield pa.RecordBatch.from_pydict(out, schema=_ARROW)
+                    out, held = {name: [] for name in _ARROW.names}, 0
         if out["path"]:
             yield pa.RecordBatch.from_pydict(out, schema=_ARROW)
 
@@ -105,5 +113,6 @@ def read_checkouts(manifest: DataFrame, root: str, partitions: int | None = None
     """
     rows = manifest.select("repo_full_name", "dir_name").distinct()
     n = partitions or int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = rows.repartition(n, "repo_full_name")
+    files = rows.repartition(n, "repo_full_name").mapInArrow(_lister(root), "repo_full_name string, dir_name string, file string")
+    spread = files.repartition(n, "repo_full_name", "file")
     return spread.mapInArrow(_reader(root), FILE_ROWS).withColumn("fetched_at", F.col("fetched_at").cast("timestamp_ntz"))

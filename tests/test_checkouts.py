@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from driftcheck.sources.checkouts import git_blob_sha, read_checkouts
 from driftcheck.sources.corpus import read_workflow_files
 
@@ -44,3 +46,12 @@ def test_tree_reader_sees_hidden_folders(spark):
         ("acme/app", ".github/workflows/_reuse.yml"),
         ("acme/.github", ".github/workflows/x.yaml"),
     }
+
+
+def test_one_checkout_is_read_by_many_tasks(spark):
+    root = tempfile.mkdtemp(prefix="checkouts-")
+    for i in range(40):
+        write(root, f"big/{i}.txt", b"x")
+    manifest = spark.createDataFrame([("acme/big", "big")], "repo_full_name string, dir_name string")
+    tasks = [r[0] for r in read_checkouts(manifest, root, 4).select(F.spark_partition_id()).collect()]
+    assert len(tasks) == 40 and len(set(tasks)) == 4
