@@ -7,12 +7,26 @@ the folder that TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+import string
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftcheck.llm import byte_bpe, compression_quality, decontamination, hamming_search, host_trust, minmax_dedup, pu_toxicity, repeated_passages, skip_chain_pii, token_store
+from driftcheck.llm import (
+    byte_bpe,
+    compression_quality,
+    decontamination,
+    filter_audit,
+    hamming_search,
+    host_trust,
+    merkle_manifest,
+    minmax_dedup,
+    pu_toxicity,
+    repeated_passages,
+    skip_chain_pii,
+    token_store,
+)
 from driftcheck.llm.rows import fold
 from driftcheck.session import Tables, checkpoint_dir
 
@@ -122,3 +136,33 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(joined("base").cast("binary"), 256).alias("base_sha256"),
         joined("spans").alias("spans"),
     )
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five text filters removes at every step of every order, by source."""
+    tables = Tables(spark, root)
+    return filter_audit.audit(tables.documents, tables.labels)
+
+
+def dataset_proofs(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place in the dataset's hash tree, and whether its proof still holds for a changed copy.
+
+    The copy stands in for a damaged download: the texts of a third of the ids are in lower case.
+    """
+    documents = Tables(spark, root).documents
+    fields = lambda text: [F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text]
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.when(fold(F.col("doc_id"), 3) == 0, lower).otherwise(F.col("text"))
+    leaf, received = merkle_manifest.digest_of(*fields(F.col("text"))), merkle_manifest.digest_of(*fields(changed))
+    leaves = documents.select("doc_id", "lang", leaf.alias("leaf"), received.alias("received"))
+    proved = merkle_manifest.manifest(leaves, "lang", ["doc_id"])
+    siblings = F.replace(F.replace("proof", F.lit(":"), F.lit("")), F.lit(","), F.lit(""))
+    folded = proved.select(
+        "row.doc_id",
+        "row.leaf",
+        "subroot",
+        "root",
+        F.sha2(siblings.cast("binary"), 256).alias("proof_sha256"),
+        merkle_manifest.fold(F.col("row.received"), F.col("proof")).alias("folded_root"),
+    )
+    return folded.withColumn("verified", F.col("folded_root") == F.col("root"))
