@@ -20,6 +20,7 @@ from driftcheck.llm import (
     filter_audit,
     hamming_search,
     host_trust,
+    main_text,
     merkle_manifest,
     minmax_dedup,
     pu_toxicity,
@@ -166,3 +167,9 @@ def dataset_proofs(spark: SparkSession, root: str) -> DataFrame:
         merkle_manifest.fold(F.col("row.received"), F.col("proof")).alias("folded_root"),
     )
     return folded.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    found = main_text.extract(Tables(spark, root).pages)
+    return found.select("row.page_id", "row.url", "text", F.length("text").cast("long").alias("n_chars"))
