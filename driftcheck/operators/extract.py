@@ -8,10 +8,9 @@ travel in Arrow batches, and it never raises on a bad file.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import re
 import sys
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -32,6 +31,9 @@ NO_JOBS = "no_jobs"
 NON_STRING_USES = "non_string_uses"
 FILE_STATUSES = (INVALID_YAML, NOT_MAPPING, NO_JOBS)
 
+# What a row of parse_documents tells about.
+FILE, REFERENCE, STEP, ECOSYSTEM = "file", "reference", "step", "ecosystem"
+
 _OUT_SCHEMA = pa.schema(
     [
         ("repo_full_name", pa.string()),
@@ -42,23 +44,31 @@ _OUT_SCHEMA = pa.schema(
         ("error", pa.string()),
     ]
 )
+_DOCUMENT_SCHEMA = pa.schema([(name, pa.string()) for name in ("repo_full_name", "path", "kind", "value", "error")])
 
 
 # Deeper nesting than any workflow has.  A loader recurses once per level, and
 # the C one takes its whole process down when the stack ends.
 MAX_DEPTH = 100
-_LINE_START = re.compile(r"^[ \t?-]*", re.MULTILINE)
+# Entries that all merge keys ("<<") of one document may copy together; without
+# a bound a short text can ask for more than any memory holds.
+MAX_MERGED = 100_000
+_LOADERS: dict = {}
+_LINES = re.compile(r"[^\n\r\x85\u2028\u2029]+")
 
 
 def _too_deep(text: str, loader) -> bool:
     """Whether a document nests deeper than MAX_DEPTH, found without recursion.
 
-    Levels need brackets or leading blanks and dashes; only a text with many
-    of them is read as a stream of events.
+    A level needs an opening bracket, or an own indicator (dash, question mark
+    or colon) behind those of the levels around it: on the same line, or below
+    them with a blank for each.  Only a text with many of them is read as a
+    stream of events.
     """
     import yaml
 
-    if text.count("[") + text.count("{") + max(map(len, _LINE_START.findall(text))) <= MAX_DEPTH:
+    levels = max((len(line) - len(line.lstrip()) + line.count("-") + line.count("?") + line.count(":") for line in _LINES.findall(text)), default=0)
+    if text.count("[") + text.count("{") + 2 * levels <= MAX_DEPTH:
         return False
     depth = 0
     for event in yaml.parse(text, Loader=loader):
@@ -68,30 +78,76 @@ def _too_deep(text: str, loader) -> bool:
     return False
 
 
+def _merging_once(loader):
+    """``loader`` with merge keys that copy each key of a mapping once, however often it is merged."""
+    import yaml
+
+    class Merging(loader):
+        merged = 0
+
+        def flatten_mapping(self, node):
+            if not any(key.tag == "tag:yaml.org,2002:merge" for key, _ in node.value):
+                for key, _ in node.value:
+                    if key.tag == "tag:yaml.org,2002:value":
+                        key.tag = "tag:yaml.org,2002:str"
+                return
+            own, sources = [], []
+            for key, value in node.value:
+                if key.tag != "tag:yaml.org,2002:merge":
+                    own.append((key, value))
+                elif isinstance(value, yaml.SequenceNode):
+                    # The first mapping of a list wins, so it is copied last.
+                    sources += reversed(list({id(v): v for v in value.value}.values()))
+                else:
+                    sources.append(value)
+            node.value = own
+            entries = {}
+            for source in sources:
+                if not isinstance(source, yaml.MappingNode):
+                    raise yaml.constructor.ConstructorError(None, None, "only mappings can be merged", source.start_mark)
+                self.flatten_mapping(source)
+                self.merged += len(source.value)
+                if self.merged > MAX_MERGED:
+                    raise ValueError(f"merge keys copy more than {MAX_MERGED} entries")
+                for key, value in source.value:
+                    entries[(key.tag, key.value) if isinstance(key, yaml.ScalarNode) else id(key)] = (key, value)
+            node.value = [*entries.values(), *own]
+            self.flatten_mapping(node)
+
+    return Merging
+
+
 def _load(text: str, fast: bool):
     import yaml
 
     loader = getattr(yaml, "CSafeLoader", yaml.SafeLoader) if fast else yaml.SafeLoader
     if _too_deep(text, loader):
         raise ValueError(f"nested deeper than {MAX_DEPTH} levels")
-    return yaml.load(text, Loader=loader)
-
+    if loader not in _LOADERS:
+        _LOADERS[loader] = _merging_once(loader)
+    return yaml.load(text, Loader=_LOADERS[loader])
 
-def references_of(text: str, fast: bool = False) -> list[tuple]:
-    """The rows of one workflow text, see ``_rows_of``.
 
-    A text whose strings are not valid Unicode (an escaped lone surrogate) does not count as YAML.
-    """
-    rows = _rows_of(text, fast)
+def _is_unicode(rows: list[tuple]) -> bool:
+    """False when a string holds a lone surrogate (from an escape), which no column can store."""
     try:
         "".join(value for row in rows for value in row if isinstance(value, str)).encode()
     except UnicodeEncodeError:
+        return False
+    return True
+
+
+def references_of(text: str, fast: bool = False) -> list[tuple]:
+    """The rows of one workflow text, see ``workflow_rows``; ``invalid_yaml`` if it cannot be loaded or stored."""
+    try:
+        rows = workflow_rows(_load(text, fast))
+    except Exception:
         return [(None, None, None, INVALID_YAML)]
-    return rows
+    return rows if _is_unicode(rows) else [(None, None, None, INVALID_YAML)]
 
 
-def _rows_of(text: str, fast: bool) -> list[tuple]:
-    """(job_id, step_index, action_raw, error) rows of one workflow text.
+def workflow_rows(doc: object) -> list[tuple]:
+    """(job_id, step_index, action_raw, error) rows of one loaded workflow.
 
     A file counts when it parses as YAML 1.1 with the standard tags to a
     mapping whose "jobs" value is a mapping.  Each job that is a mapping gives
@@ -100,10 +156,6 @@ def _rows_of(text: str, fast: bool) -> list[tuple]:
     stay and one ``non_string_uses`` error row is added.  A file that does not
     count gives a single row with its reason and no reference.
     """
-    try:
-        doc = _load(text, fast)
-    except Exception:
-        return [(None, None, None, INVALID_YAML)]
     if not isinstance(doc, dict):
         return [(None, None, None, NOT_MAPPING)]
     jobs = doc.get("jobs")
@@ -132,35 +184,63 @@ def _rows_of(text: str, fast: bool) -> list[tuple]:
     return rows
 
 
+def _strings_in(items: object, key: str) -> list[str]:
+    """The strings under ``key`` in the mappings of a list; none of anything else."""
+    found = [item.get(key) for item in items if isinstance(item, dict)] if isinstance(items, list) else []
+    return [value for value in found if isinstance(value, str)]
+
+
+def document_rows(text: str, fast: bool = False) -> list[tuple]:
+    """(kind, value, error) rows of one YAML file of any sort, from one pass of the parser.
+
+    Every file gives one ``file`` row.  A workflow adds a ``reference`` row per
+    action reference, a composite action (a mapping with a list at runs.steps)
+    a ``step`` row per reference, and an update configuration one ``ecosystem``
+    row per package ecosystem that it keeps up to date.  ``error`` says why a file is not a
+    workflow, or that one of its references is no string and ended the reading.
+    """
+    if not any(part in text for part in ("uses", "package-ecosystem", "\\")):
+        return [(FILE, None, None)]
+    try:
+        doc = _load(text, fast)
+        found = workflow_rows(doc)
+    except Exception:
+        return [(FILE, None, INVALID_YAML)]
+    rows = [(FILE, None, next((r[3] for r in found if r[3]), None))]
+    rows += [(REFERENCE, raw, None) for _, _, raw, error in found if error is None]
+    if isinstance(doc, dict):
+        rows += [(ECOSYSTEM, value, None) for value in _strings_in(doc.get("updates"), "package-ecosystem")]
+        if rows[0][2] == NO_JOBS and isinstance(doc.get("runs"), dict):
+            rows += [(STEP, value, None) for value in _strings_in(doc["runs"].get("steps"), "uses")]
+    return rows if _is_unicode(rows) else [(FILE, None, INVALID_YAML)]
+
+
 # Output rows per Arrow batch sent back from the YAML stage; bounds the
 # memory a task holds however many references its files have.
 OUTPUT_BATCH_ROWS = 65536
 
 
-def _extract_batches(fast: bool):
+def _over_files(rows_of: Callable[[str], list[tuple]], schema: pa.Schema):
+    """A mapInArrow function that puts each file's key before every row that ``rows_of`` makes of its text."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out = {name: [] for name in _OUT_SCHEMA.names}
+        out: list[tuple] = []
         for batch in batches:
-            repos = batch.column("repo_full_name").to_pylist()
-            paths = batch.column("path").to_pylist()
-            texts = batch.column("content").to_pylist()
-            for repo, path, text in zip(repos, paths, texts):
-                for job_id, step_index, raw, error in references_of(text, fast):
-                    out["repo_full_name"].append(repo)
-                    out["path"].append(path)
-                    out["job_id"].append(job_id)
-                    out["step_index"].append(step_index)
-                    out["action_raw"].append(raw)
-                    out["error"].append(error)
-                if len(out["path"]) >= OUTPUT_BATCH_ROWS:
-                    yield pa.RecordBatch.from_pydict(out, schema=_OUT_SCHEMA)
-                    out = {name: [] for name in _OUT_SCHEMA.names}
-        if out["path"]:
-            yield pa.RecordBatch.from_pydict(out, schema=_OUT_SCHEMA)
+            for repo, path, text in zip(*(batch.column(c).to_pylist() for c in ("repo_full_name", "path", "content"))):
+                out += [(repo, path, *row) for row in rows_of(text)]
+                while len(out) >= OUTPUT_BATCH_ROWS:
+                    yield _batch_of(out[:OUTPUT_BATCH_ROWS], schema)
+                    del out[:OUTPUT_BATCH_ROWS]
+        if out:
+            yield _batch_of(out, schema)
 
     return run
 
 
+def _batch_of(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip(zip(*rows), schema)], schema=schema)
+
+
 def parse_workflows(corpus: DataFrame, fast: bool = False) -> DataFrame:
     """Run the YAML stage once over the corpus (repo_full_name, path, content).
 
@@ -169,7 +249,13 @@ def parse_workflows(corpus: DataFrame, fast: bool = False) -> DataFrame:
     ``fast`` uses libyaml's loader where it is installed.
     """
     inputs = corpus.select("repo_full_name", "path", "content")
-    return inputs.mapInArrow(_extract_batches(fast), schemas.REFERENCES)
+    return inputs.mapInArrow(_over_files(lambda text: references_of(text, fast), _OUT_SCHEMA), schemas.REFERENCES)
+
+
+def parse_documents(corpus: DataFrame, fast: bool = False) -> DataFrame:
+    """One pass over YAML files of any sort: repo_full_name, path, kind, value and error, see ``document_rows``."""
+    inputs = corpus.select("repo_full_name", "path", "content")
+    return inputs.mapInArrow(_over_files(lambda text: document_rows(text, fast), _DOCUMENT_SCHEMA), schemas.DOCUMENTS)
 
 
 def extract_references(corpus: DataFrame, fast: bool = False) -> DataFrame:

@@ -7,7 +7,7 @@ actions at the same time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftcheck.functions.refs import LINE_BREAK, USES_LINE_PATTERN
@@ -35,3 +35,23 @@ def scan_reference_lines(corpus: DataFrame) -> DataFrame:
         F.regexp_extract("line", USES_LINE_PATTERN, 2).alias("action_version"),
     )
     return matched.where(F.col("action_name") != "")
+
+
+def reference_lines(text: Column) -> Column:
+    """The rows of scan_reference_lines for one text, as an array of (line_number, action_name, action_version).
+
+    Jobs over many versions of a file use it on the raw rows, so that only
+    these short arrays are shuffled and never the texts.
+    """
+    found = F.transform(
+        F.split(text, LINE_BREAK, -1),
+        lambda line, i: F.when(
+            line.contains("uses:"),
+            F.struct(
+                (i + 1).alias("line_number"),
+                F.regexp_extract(line, USES_LINE_PATTERN, 1).alias("action_name"),
+                F.regexp_extract(line, USES_LINE_PATTERN, 2).alias("action_version"),
+            ),
+        ),
+    )
+    return F.filter(found, lambda r: r.action_name != "")

@@ -60,6 +60,12 @@ PR_FILE_PAGE = T.ArrayType(_struct(("filename", S)))
 # PR status lookup: {"merged", "state"}
 PR_DETAIL = _struct(("merged", B), ("state", S))
 
+# Release list page: [{"tag_name", "draft", "prerelease", "published_at"}]
+RELEASE_PAGE = T.ArrayType(_struct(("tag_name", S), ("draft", B), ("prerelease", B), ("published_at", S)))
+
+# Single repository lookup: {"default_branch", "archived"}
+REPOSITORY_DETAIL = _struct(("default_branch", S), ("archived", B))
+
 # Tables written by the jobs.
 ACTIONS = _struct(
     ("name", S),
@@ -116,6 +122,7 @@ REFERENCES = _struct(
     ("action_raw", S),
     ("error", S),
 )
+DOCUMENTS = _struct(("repo_full_name", S), ("path", S), ("kind", S), ("value", S), ("error", S))
 
 USAGE_COLUMNS = [f.name for f in USAGE.fields]
 FINDINGS_COLUMNS = [f.name for f in FINDINGS.fields]
