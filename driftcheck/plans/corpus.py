@@ -15,6 +15,7 @@ from driftcheck.operators.sizing import join_small
 from driftcheck.plans.audit import Audit
 from driftcheck.session import Tables, run_dir
 from driftcheck.sources import corpus
+from driftcheck.sources.checkouts import read_checkouts
 
 log = logging.getLogger("driftcheck")
 
@@ -109,6 +110,17 @@ def scan_repositories_job(spark: SparkSession, root: str) -> DataFrame:
     return scan_usage(Audit(spark, root), run_dir(spark, "scan"))
 
 
+def pack_checkouts(folders: DataFrame, root: str, store: str) -> DataFrame:
+    """Read checked-out folders (``checkout``, names below ``root``) into one corpus table: checkout, path and content.
+
+    ``root`` is on a file system that all workers share.
+    """
+    manifest = folders.select(F.col("checkout").alias("repo_full_name"), F.col("checkout").alias("dir_name"))
+    files = read_checkouts(manifest, root).select(F.col("repo_full_name").alias("checkout"), "path", "content")
+    tables.replace_snapshot(files, f"{store}/packed_corpus")
+    return tables.read_table(folders.sparkSession, f"{store}/packed_corpus")
+
+
 def write_usage_json(usage: DataFrame, folder: str) -> None:
     """Write usage as JSON, one folder per repository (``repo=<name>/``).
 

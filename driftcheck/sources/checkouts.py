@@ -25,6 +25,8 @@ from pyspark.sql import types as T
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+TEMPLATE_NAME = "pull_request_template.md"
+
 FILE_ROWS = T.StructType(
     [
         T.StructField("repo_full_name", T.StringType()),
@@ -50,18 +52,30 @@ def git_blob_sha(data: bytes) -> str:
     return hashlib.sha1(b"blob %d\0" % len(data) + data).hexdigest()
 
 
+def is_corpus_file(path: str) -> bool:
+    """YAML files anywhere, and PR templates directly in ``.github``: what the audit reads."""
+    folder, _, name = path.rpartition("/")
+    return name.endswith((".yml", ".yaml")) or (folder == ".github" and name.lower() == TEMPLATE_NAME)
+
+
 def walk_checkout(folder: str) -> Iterator[str]:
-    """Relative path of every regular file below ``folder``.
+    """Relative path, with "/", of every corpus file below ``folder``, found without opening any.
 
     Hidden folders and files are included; the ``.git`` folder is not part of
-    the checkout.  A missing folder yields nothing.
+    the checkout.  Symbolic links are never followed, to files or folders or
+    as ``folder`` itself: a repository could point them at anything that the
+    worker can read.  A missing folder yields nothing.
     """
-    for dirpath, dirnames, filenames in os.walk(folder):
-        dirnames[:] = sorted(d for d in dirnames if not (dirpath == folder and d == ".git"))
-        for name in sorted(filenames):
-            full = os.path.join(dirpath, name)
-            if os.path.isfile(full):
-                yield os.path.relpath(full, folder)
+    todo = [""] if not os.path.islink(folder) and os.path.isdir(folder) else []
+    while todo:
+        inside = todo.pop()
+        with os.scandir(os.path.join(folder, inside)) as entries:
+            for entry in sorted(entries, key=lambda e: e.name):
+                path = inside + entry.name
+                if entry.is_dir(follow_symlinks=False) and path != ".git":
+                    todo.append(path + "/")
+                elif entry.is_file(follow_symlinks=False) and is_corpus_file(path):
+                    yield path
 
 
 def _lister(root: str):
@@ -86,11 +100,12 @@ def _reader(root: str):
         for batch in batches:
             for repo, dirname, file in zip(*(batch.column(c).to_pylist() for c in ("repo_full_name", "dir_name", "file"))):
                 full = os.path.join(root, dirname, file)
-                with open(full, "rb") as fh:
+                with os.fdopen(os.open(full, os.O_RDONLY | os.O_NOFOLLOW), "rb") as fh:
                     data = fh.read()
-                when = dt.datetime.fromtimestamp(os.path.getmtime(full), dt.timezone.utc).replace(tzinfo=None)
+                    changed = os.fstat(fh.fileno()).st_mtime
+                when = dt.datetime.fromtimestamp(changed, dt.timezone.utc).replace(tzinfo=None)
                 out["repo_full_name"].append(repo)
-                out["path"].append(file.replace(os.sep, "/"))
+                out["path"].append(file)
                 out["content"].append(data)
                 out["fetched_at"].append(when)
                 out["blob_sha"].append(git_blob_sha(data))
@@ -107,6 +122,7 @@ def _reader(root: str):
 def read_checkouts(manifest: DataFrame, root: str, partitions: int | None = None) -> DataFrame:
     """Landed file rows (repo_full_name, path, content, fetched_at, blob_sha) of checkouts below ``root``.
 
+    Only YAML files and PR templates are opened, see walk_checkout.
     ``fetched_at`` is the file's modification time (UTC wall time) and
     ``blob_sha`` its git object id, so the result can stand in for a packed
     corpus table.

@@ -7,8 +7,11 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from driftcheck.operators.tables import read_table
+from driftcheck.plans.corpus import pack_checkouts
 from driftcheck.sources.checkouts import git_blob_sha, read_checkouts
 from driftcheck.sources.corpus import read_workflow_files
+from tests.conftest import rows_of
 
 
 def write(root, rel, data: bytes):
@@ -24,9 +27,17 @@ def test_tree_reader_sees_hidden_folders(spark):
     write(root, "acme_app/.github/workflows/_reuse.yml", b"jobs: {}\n")
     write(root, "acme_app/.git/config", b"[core]\n")
     write(root, "acme_app/README.md", b"hello\n")
+    write(root, "acme_app/.github/Pull_Request_Template.md", b"hello\n")
+    write(root, "acme_app/docs/pull_request_template.md", b"hello\n")
+    write(root, "secret.yml", b"key: made up\n")
+    os.symlink(os.path.join(root, "secret.yml"), os.path.join(root, "acme_app", "link.yml"))
+    os.symlink(os.path.join(root, "acme_app"), os.path.join(root, "acme_app", "loop"))
+    os.symlink(os.path.join(root, "acme_app"), os.path.join(root, "acme_link"))
+    # A file that nobody may read is no matter, as long as it is not part of the corpus.
+    os.chmod(os.path.join(root, "acme_app", "README.md"), 0)
     write(root, "acme_.github/.github/workflows/x.yaml", b"on: push\n")
     manifest = spark.createDataFrame(
-        [("acme/app", "acme_app"), ("acme/.github", "acme_.github"), ("acme/gone", "acme_gone")],
+        [("acme/app", "acme_app"), ("acme/.github", "acme_.github"), ("acme/gone", "acme_gone"), ("acme/link", "acme_link")],
         "repo_full_name string, dir_name string",
     )
     files = read_checkouts(manifest, root)
@@ -35,7 +46,7 @@ def test_tree_reader_sees_hidden_folders(spark):
         [
             ("acme/app", ".github/workflows/ci.yml", git_blob_sha(b"jobs:\n  a:\n    uses: x/y@v1\n")),
             ("acme/app", ".github/workflows/_reuse.yml", git_blob_sha(b"jobs: {}\n")),
-            ("acme/app", "README.md", git_blob_sha(b"hello\n")),
+            ("acme/app", ".github/Pull_Request_Template.md", git_blob_sha(b"hello\n")),
             ("acme/.github", ".github/workflows/x.yaml", git_blob_sha(b"on: push\n")),
         ]
     )
@@ -51,7 +62,16 @@ def test_tree_reader_sees_hidden_folders(spark):
 def test_one_checkout_is_read_by_many_tasks(spark):
     root = tempfile.mkdtemp(prefix="checkouts-")
     for i in range(40):
-        write(root, f"big/{i}.txt", b"x")
+        write(root, f"big/{i}.yml", b"x")
     manifest = spark.createDataFrame([("acme/big", "big")], "repo_full_name string, dir_name string")
     tasks = [r[0] for r in read_checkouts(manifest, root, 4).select(F.spark_partition_id()).collect()]
     assert len(tasks) == 40 and len(set(tasks)) == 4
+
+
+def test_packed_corpus_is_a_table(spark, tmp_path):
+    write(tmp_path, "in/a_b/x/y.yaml", b"\xff")
+    write(tmp_path, "in/a_b/empty.yml", b"")
+    folders = spark.createDataFrame([("a_b",), ("a_b",)], "checkout string")
+    packed = pack_checkouts(folders, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert rows_of(packed) == [("a_b", "empty.yml", b""), ("a_b", "x/y.yaml", b"\xff")]
+    assert rows_of(read_table(spark, f"{tmp_path}/out/packed_corpus")) == rows_of(packed)
