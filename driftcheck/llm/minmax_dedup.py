@@ -31,9 +31,17 @@ from driftcheck.llm.word_hashes import hash_runs, hash_words, mix
 ship_by_value(__name__)
 
 # Rounds in which each band value's members are compared with one pivot only.
-PIVOT_ROUNDS = 2
+PIVOT_ROUNDS = 4
 # Members of a band value up to which they are then compared each with each.
 CROWD = 64
+# Buckets of shingle hashes whose counts give the order of shingles in crowds,
+# and the part of a set by which its beginning is lengthened, so that alike
+# sets share as many shingles there.
+BUCKET_BITS = 18
+BUCKETS = 1 << BUCKET_BITS
+SPARE = 10
+# Text bytes hashed at once; the arrays beside them are some fifty times as large.
+HASHED_BYTES = 1 << 20
 # 80 functions give 160 values, 32 bands of 5.  Sets with a similarity of 0.8
 # share no band with a probability of 3 in a million.
 FUNCTIONS, BAND, BANDS = 80, 5, 32
@@ -81,13 +89,13 @@ def signatures(df: DataFrame, doc_id: str, text: str, width: int) -> DataFrame:
         return {"n_shingles": [len(s) for s in sets], "set_hash": digests, "bands": bands}
 
     fields = [("n_shingles", T.LongType()), ("set_hash", T.BinaryType()), ("bands", T.ArrayType(T.LongType()))]
-    return over_texts(df, text, [doc_id], work, fields).select(F.col(f"row.`{doc_id}`").alias("doc_id"), *[n for n, _ in fields])
+    return over_texts(df, text, [doc_id], work, fields, HASHED_BYTES).select(F.col(f"row.`{doc_id}`").alias("doc_id"), *[n for n, _ in fields])
 
 
 def sets_of(df: DataFrame, width: int) -> DataFrame:
     """By row of (doc_id, text): doc_id and the packed sorted shingle hashes."""
     pack = lambda texts: {"shingles": [s.tobytes() for s in shingle_sets(texts, width)]}
-    made = over_texts(df, "text", ["doc_id"], pack, [("shingles", T.BinaryType())])
+    made = over_texts(df, "text", ["doc_id"], pack, [("shingles", T.BinaryType())], HASHED_BYTES)
     return made.select("row.doc_id", "shingles")
 
 
@@ -112,42 +120,81 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.mapInArrow(run, "a long, b long")
 
 
-def meetings(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of ``docs`` (doc_id, component), among them all of different components that are alike.
+def count_buckets(sets: DataFrame) -> np.ndarray:
+    """How many sets have a shingle in each of BUCKETS buckets of hashes: an upper bound for every shingle, in fixed space."""
 
-    With every set in the same order, rare shingles first, two sets that share
-    enough also share a shingle near their beginnings: the smaller set within
-    what it can lack of a set of its own size, the larger one within what it
-    can lack of any smaller one.  Boilerplate comes late in that order.
+    def run(batches):
+        import pyarrow as pa
+
+        total = np.zeros(BUCKETS, dtype=np.int64)
+        for batch in batches:
+            for held in batch.column("shingles"):
+                total += np.bincount(np.frombuffer(held.as_buffer(), dtype=np.uint64) >> np.uint64(64 - BUCKET_BITS), minlength=BUCKETS)
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["bucket", "n"])
+
+    counts = np.zeros(BUCKETS, dtype=np.int64)
+    for r in sets.select("shingles").mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toLocalIterator():
+        counts[r["bucket"]] = r["n"]
+    return counts
+
+
+def beginnings(sets: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
+    """By set and shingle near its beginning: doc_id, component, size, shingle and place, from 0.
+
+    All sets are in the same order, shingles in rare buckets first.  What no
+    other set can have needs no row.
     """
+    known = sets.sparkSession.sparkContext.broadcast(counts)
 
-    def unpack(batches):
+    def run(batches):
         import pyarrow as pa
 
         for batch in batches:
-            held = [np.frombuffer(v.as_buffer(), dtype=np.int64) for v in batch.column("shingles")]
-            if held:
-                sizes = np.array([len(v) for v in held])
-                columns = [np.repeat(batch.column(c).to_numpy(), sizes) for c in ("doc_id", "component", "own")]
-                arrays = [pa.array(c) for c in (*columns, np.repeat(sizes, sizes), np.concatenate(held))]
-                yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "component", "own", "size", "shingle"])
+            for doc, component, held in zip(batch.column("doc_id").to_pylist(), batch.column("component").to_pylist(), batch.column("shingles")):
+                shingles = np.frombuffer(held.as_buffer(), dtype=np.uint64)
+                size, often = len(shingles), known.value[shingles >> np.uint64(64 - BUCKET_BITS)]
+                first = np.lexsort((shingles, often))[: size - -(-size * percent // 100) + 1 + size // SPARE]
+                place = np.flatnonzero(often[first] > 1)
+                columns = [np.full(len(place), v, dtype=np.int64) for v in (doc, component, size)]
+                arrays = [pa.array(c) for c in (*columns, shingles[first[place]].view(np.int64), place)]
+                yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "component", "size", "shingle", "place"])
+
+    return sets.mapInArrow(run, "doc_id long, component long, size long, shingle long, place long")
 
+
+def meetings(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of ``docs`` (doc_id, component), among them all of different components that are alike.
+
+    With every set in the same order, rare shingles first, two sets that share
+    enough also share some shingles near their beginnings: the smaller set
+    within what it can lack of a set of its own size, the larger one within
+    what it can lack of any smaller one.  Boilerplate comes late in that order.
+    A document first meets whole components, with beginnings that are longer by
+    a part of its size, so that alike sets share as much more there.  Only
+    where it shares that with a component does it meet the members, by their
+    first common shingle: what follows there must still suffice.
+    """
     own = sets.join(docs, "doc_id").withColumn("own", F.xxhash64("shingles")).dropDuplicates(["doc_id", "own"])
-    fields = "doc_id long, component long, own long, size long, shingle long"
-    single = stored(own.select("doc_id", "component", "own", "shingles").mapInArrow(unpack, fields), "shingle-rows")
-    shared = single.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
-    whole = Window.partitionBy("doc_id", "own")
-    # Shingles that no other set has come first; they need no row.
-    place = F.col("size") - F.count("*").over(whole) + F.row_number().over(whole.orderBy("n", "shingle"))
-    early = single.join(shared, "shingle").withColumn("place", place).drop("n", "own")
-    early = stored(early.where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * percent / 100) + 1), "early-shingles")
-    small = early.where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * 2 * percent / (100 + percent)) + 1)
-    small = small.select("shingle", F.col("component").alias("here"), F.col("doc_id").alias("a"), F.col("size").alias("size_a"))
-    large = early.select("shingle", F.col("component").alias("there"), F.col("doc_id").alias("b"), F.col("size").alias("size_b"))
-    # Components meet first, so that members of one never do.
-    met = small.select("shingle", "here").distinct().join(large.select("shingle", "there").distinct(), "shingle")
-    met = met.where("here <> there").join(small, ["shingle", "here"]).join(large, ["shingle", "there"])
-    return met.where((F.col("size_a") <= F.col("size_b")) & (F.col("size_a") * 100 >= F.col("size_b") * percent)).select("a", "b")
+    own = stored(own.select("doc_id", "component", "shingles"), "crowded-sets")
+    early = stored(beginnings(own, count_buckets(own), percent), "early-shingles")
+    names = lambda of, side: ["shingle", F.col("component").alias(of), *[F.col(c).alias(f"{n}_{side}") for c, n in (("doc_id", "id"), ("size", "size"), ("place", "place"))]]
+    small, large = early.select(*names("here", "a")), early.select(*names("there", "b"))
+    # What a set can lack of another one that is as large, and of any smaller one, in whole numbers.
+    lacks = lambda size, part, whole: size - F.floor((size * part + (whole - 1)) / whole)
+    of_equal, of_smaller = lacks(F.col("size_a"), 2 * percent, 100 + percent), lacks(F.col("size_b"), percent, 100)
+    spare = F.floor(F.col("size_a") / SPARE)
+    groups = large.groupBy("shingle", "there").agg(F.min("size_b").alias("least"), F.max("size_b").alias("most"))
+    fits = (F.col("here") != F.col("there")) & (F.col("size_a") <= F.col("most")) & (F.col("size_a") * 100 >= F.col("least") * percent)
+    longer = small.where(F.col("place_a") <= of_equal + spare)
+    met = longer.join(groups, "shingle").where(fits).groupBy("id_a", "size_a", "there").agg(F.count("*").alias("n")).where(F.col("n") > spare)
+    met = stored(met.select("id_a", "size_a", "there"), "met-components")
+    left = small.where(F.col("place_a") <= of_equal).drop("here").join(met, ["id_a", "size_a"])
+    right = large.where(F.col("place_b") <= of_smaller)
+    fits = (F.col("size_a") <= F.col("size_b")) & (F.col("size_a") * 100 >= F.col("size_b") * percent)
+    following = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
+    fits &= following * (100 + percent) >= (F.col("size_a") + F.col("size_b")) * percent
+    return left.join(right, ["shingle", "there"]).where(fits).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
 
 
 def links_between(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
