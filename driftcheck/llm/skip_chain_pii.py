@@ -16,6 +16,8 @@ exclusive.
 from __future__ import annotations
 
 import re
+import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,19 +25,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from driftcheck.llm.rows import over_texts, sample_texts, ship_by_value
+from driftcheck.llm.rows import over_texts, sample_texts, ship_by_value, texts_and
 
 ship_by_value(__name__)
 
 KINDS = ["email", "ip", "card", "phone"]
+# Each is searched in time that grows with the text's length: numbers begin
+# where a run of digits does, and e-mail addresses are found from their @ signs.
+LOCAL_PART = frozenset(string.ascii_letters + string.digits + "._%+-")
+DOMAIN = re.compile(r"[A-Za-z0-9-]++(\.[A-Za-z0-9-]++)++")
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++){3}"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
-# A number in any punctuation, or anything around an at sign.
-MENTION = re.compile(r"[^\s@]+@[^\s@]+|\+?[0-9(][0-9(). -]*[0-9]")
+# A number in up to eight marks of punctuation between digits, or anything around an at sign.
+MENTION = re.compile(r"(?<![^\s@])[^\s@]++@[^\s@]++|\+?[0-9(](?:[(). -]{0,8}[0-9])+")
 NOT_DIGIT = re.compile(r"[^0-9]")
 # Texts to learn from, steps, and rounds of messages.
 FIT_ROWS, STEPS, RATE, RIDGE, ROUNDS = 3000, 300, 0.5, 1e-3, 8
@@ -60,13 +65,27 @@ def valid(kind: str, found: str) -> bool:
     return kind == "email" or 10 <= len(digits) <= 15
 
 
+def addresses(text: str) -> Iterator[tuple[int, int]]:
+    """Places of e-mail addresses: from each @ sign outwards, not into the address before."""
+    free, at = 0, text.find("@")
+    while at >= 0:
+        start = at
+        while start > free and text[start - 1] in LOCAL_PART:
+            start -= 1
+        found = DOMAIN.match(text, at + 1) if start < at else None
+        if found:
+            free = found.end()
+            yield start, free
+        else:
+            free = at + 1
+        at = text.find("@", max(free, at + 1))
+
+
 def base_spans(text: str) -> list[Span]:
     """What the patterns find, by start and then kind."""
-    found = []
-    for order, (kind, pattern) in enumerate(PATTERNS.items()):
-        if kind == "email" and "@" not in text:
-            continue
-        found += [(m.start(), order, m.end()) for m in pattern.finditer(text) if valid(kind, m[0])]
+    found = [(start, 0, end) for start, end in addresses(text)]
+    for kind, pattern in PATTERNS.items():
+        found += [(m.start(), KINDS.index(kind), m.end()) for m in pattern.finditer(text) if valid(kind, m[0])]
     return [(start, end, KINDS[order]) for start, order, end in sorted(found)]
 
 
@@ -119,7 +138,7 @@ def mentions(text: str, spans: list[Span]) -> Mentions:
                 skips.append((known[digits], at))
             else:
                 waiting.setdefault(digits, []).append(at)
-    forms = np.array([form(text[s:e]) for s, e, _ in nodes]).reshape(len(nodes), -1)
+    forms = np.array([form(text[s:e]) for s, e, _ in nodes]).reshape(len(nodes), len(form("0")))
     return Mentions([n[:2] for n in nodes], forms, np.array([n[2] for n in nodes], dtype=int), skips)
 
 
@@ -213,7 +232,7 @@ def all_spans(text: str, field: Field, base: list[Span]) -> list[Span]:
 
 def fit(df: DataFrame, text: str = "text", rows: int = FIT_ROWS) -> Field:
     """A field learned from at most ``rows`` texts with digits, picked by hash."""
-    return fit_local(sample_texts(df.select(F.col(text).alias("text")).where(F.col("text").rlike("[0-9]{3}")), rows))
+    return fit_local(sample_texts(texts_and(df, text).where(F.col("text").rlike("[0-9]{3}")), rows))
 
 
 def find(df: DataFrame, field: Field, text: str = "text", keep: list[str] | None = None) -> DataFrame:
