@@ -36,8 +36,8 @@ CHUNK = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
 NO_RANK = np.int32(2**31 - 1)
 PAD = 0xFFFF
-# Distinct chunks remembered per worker between slices.
-REMEMBERED = 400_000
+# Bytes of chunks and their ids that a worker remembers between slices, and what one takes besides.
+REMEMBERED, OVERHEAD = 48 << 20, 200
 # Longer pieces merge in a heap, where a merge does not move the rest of the row.
 WIDEST = 256
 
@@ -178,6 +178,7 @@ class Encoder:
 
     def __init__(self, rank_file: bytes, split: str = SPLIT):
         self.vocabulary, self.split, self.known = Vocabulary(rank_file), regex.compile(split), {}
+        self.held = 0
 
     def pieces(self, chunk: str) -> list[bytes]:
         """The split pattern's matches in a chunk; a blank and letters, the usual case, are one."""
@@ -193,8 +194,9 @@ class Encoder:
         self.known.update((c, ids[p[0]] if len(p) == 1 else b"".join([ids[x] for x in p])) for c, p in zip(fresh, cut))
         known = self.known.__getitem__
         out = [b"".join(map(known, chunks)) for chunks in chunked]
-        if len(self.known) > REMEMBERED:
-            self.known = {c: known(c) for c in seen}
+        self.held += sum(len(c) + len(known(c)) + OVERHEAD for c in fresh)
+        if self.held > REMEMBERED:
+            self.known, self.held = {}, 0
         return out
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from driftcheck.llm.rows import over_texts, sample_texts, ship_by_value
+from driftcheck.llm.rows import over_texts, sample_texts, ship_by_value, texts_and
 
 ship_by_value(__name__)
 
@@ -101,7 +101,7 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "label", rows: int
     Rows without text or label are left out.  A class without any text gives
     a model that scores every text by the other class's share.
     """
-    usable = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where(
+    usable = texts_and(labelled, text, F.col(label).cast("int").alias("label")).where(
         F.col("label").isin(0, 1) & (F.length("text") > 0)
     )
     counts = {r["label"]: r["count"] for r in usable.groupBy("label").count().collect()}

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from driftcheck.llm.rows import over_texts, sample_texts, ship_by_value
+from driftcheck.llm.rows import over_texts, sample_texts, ship_by_value, texts_and
 
 ship_by_value(__name__)
 
@@ -123,12 +123,12 @@ def fit(
     The class prior is the share of label 1 among all labelled rows.  Rows
     are picked by the hash of their text; null texts and labels are left out.
     """
-    known = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where(
+    known = texts_and(labelled, text, F.col(label).cast("int").alias("label")).where(
         F.col("label").isin(0, 1) & F.col("text").isNotNull()
     )
     n, toxic = known.agg(F.count("label"), F.sum("label")).head()
     positive = sample_texts(known.where("label = 1"), positive_rows)
-    others = sample_texts(unlabelled.select(F.col(text).alias("text")).where(F.col("text").isNotNull()), unlabelled_rows)
+    others = sample_texts(texts_and(unlabelled, text).where(F.col("text").isNotNull()), unlabelled_rows)
     return fit_local(positive, others, ((toxic or 0) + 1) / (n + 2))
 
 

@@ -28,7 +28,7 @@ from driftcheck.llm import (
     skip_chain_pii,
     token_store,
 )
-from driftcheck.llm.rows import fold
+from driftcheck.llm.rows import fold, placed
 from driftcheck.session import Tables, checkpoint_dir
 
 URL_RULES = {
@@ -50,7 +50,8 @@ def labelled(spark: SparkSession, root: str, label: str, parts: int, held_out: i
     known = tables.labels.select("doc_id", F.col(label).alias("label")).where(
         F.col("label").isNotNull() & (fold(F.col("doc_id"), parts) != held_out)
     )
-    return tables.documents.select("doc_id", "text").join(known.distinct(), "doc_id").select("text", "label")
+    texts = placed(tables.documents.select("doc_id", "text").where("doc_id is not null"), key="doc_id")
+    return texts.join(known.distinct(), "doc_id").drop("doc_id")
 
 
 def predictions(scored: DataFrame, parts: int, held_out: int) -> DataFrame:
