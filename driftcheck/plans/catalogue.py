@@ -60,9 +60,10 @@ def catalogue_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_actions(spark: SparkSession, root: str) -> DataFrame:
-    """Every catalogue detail that breaks the action record's rules."""
-    t = Tables(spark, root)
-    return marketplace.validate_actions(t.marketplace_pages, t.marketplace_details)
+    """Every catalogue detail that breaks the action record's rules, also written to the table ``quarantine``."""
+    t, store = Tables(spark, root), run_dir(spark, "validate-actions")
+    tables.replace_snapshot(marketplace.validate_actions(t.marketplace_pages, t.marketplace_details), f"{store}/quarantine")
+    return tables.read_table(spark, f"{store}/quarantine")
 
 
 def read_catalogue_snapshots(spark: SparkSession, folders: list[str]) -> DataFrame:

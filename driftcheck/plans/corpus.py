@@ -26,13 +26,26 @@ JSON_WRITERS_PER_REPOSITORY = 8
 
 
 def read_workflow_files(spark: SparkSession, root: str) -> DataFrame:
-    """The current corpus: latest fetch of each YAML file, decoded, unreadable files skipped."""
-    return Audit(spark, root).corpus
+    """The current corpus: latest fetch of each YAML file, decoded; unreadable files go to the table ``skipped`` with a reason."""
+    return current_corpus(Audit(spark, root), run_dir(spark, "corpus"))
+
+
+def current_corpus(audit: Audit, store: str) -> DataFrame:
+    tables.replace_snapshot(corpus.skipped_workflow_files(audit.files), f"{store}/skipped")
+    return audit.corpus
 
 
 def extract_references(spark: SparkSession, root: str) -> DataFrame:
     """Every job-level and step-level reference of the current corpus, with error rows."""
-    return Audit(spark, root).references
+    return stored_references(Audit(spark, root), run_dir(spark, "references"))
+
+
+def stored_references(audit: Audit, store: str) -> DataFrame:
+    """Parse the corpus once; files that yield nothing or stop early go to the table ``parse_errors`` with a reason."""
+    tables.replace_snapshot(extract.parse_workflows(audit.corpus, audit.fast_yaml), f"{store}/parsed")
+    parsed = tables.read_table(audit.spark, f"{store}/parsed", schemas.REFERENCES)
+    tables.replace_snapshot(extract.file_parse_errors(parsed), f"{store}/parse_errors")
+    return parsed.where(F.col("error").isNull() | (F.col("error") == extract.NON_STRING_USES))
 
 
 def scan_reference_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 import pytest
+import yaml
 
 from driftcheck.operators.extract import INVALID_YAML, references_of
 from driftcheck.operators.ledger_ops import ledger_daily
-from driftcheck.plans import corpus, ledger
+from driftcheck.operators.tables import read_table
+from driftcheck.plans import corpus, ledger, repositories
 from driftcheck.plans.audit import Audit
 from driftcheck.sources.ledger import parse_ledger
 from driftcheck.streaming import latest, scan
@@ -24,6 +27,43 @@ def test_deep_nesting_and_lone_surrogates_are_reported(fast):
     assert references_of("jobs: {a: {steps: [{uses: x/y@v1}]}}", fast) == [("a", 0, "x/y@v1", None)]
 
 
+@pytest.mark.parametrize("fast", [False, True])
+def test_hostile_files_end_quickly_and_leave_the_others(fast):
+    # Made up to break a loader or to keep it busy.
+    uses = "jobs: {a: {steps: [{uses: x/y@v1}]}}"
+    merges = "a0: &a0 {k: 1}\n" + "".join(f"a{i}: &a{i}\n  <<: [{', '.join([f'*a{i - 1}'] * 9)}]\n" for i in range(1, 40)) + uses
+    copies = f"a: &a {{{', '.join(f'k{i}: 1' for i in range(3000))}}}\nb: [{', '.join(['{<<: *a}'] * 3000)}]\n{uses}"
+    broken = [(None, None, None, INVALID_YAML)]
+    cases = [("? a\n: " + "- " * 100_000, broken), ("x: 1\r" + "- " * 100_000, broken), (copies, broken), (merges, [("a", 0, "x/y@v1", None)])]
+    for text, expected in cases:
+        start = time.monotonic()
+        assert references_of(text, fast) == expected
+        assert time.monotonic() - start < 3
+
+
+def test_merge_keys_follow_the_safe_loader():
+    text = """
+a: &a {uses: x/y@v1, n: 1}
+jobs: {j: {steps: [{<<: *a, n: 2}, {<<: [*a, {uses: q/r@v2, m: 3}]}, {uses: s/t@v1, <<: *a}]}}
+"""
+    steps = yaml.safe_load(text)["jobs"]["j"]["steps"]
+    assert [r[2] for r in references_of(text, True)] == [s["uses"] for s in steps] == ["x/y@v1", "x/y@v1", "s/t@v1"]
+
+
+def test_side_tables_hold_what_was_left_out(spark, data_dir, tmp_path):
+    for folder in ("sf0.01", "odd"):
+        audit, store = Audit(spark, f"{data_dir}/{folder}"), str(tmp_path / folder)
+        corpus.current_corpus(audit, store)
+        corpus.stored_references(audit, store)
+        skipped = rows_of(read_table(spark, f"{store}/skipped").select("repo_full_name", "path", "reason"))
+        errors = rows_of(read_table(spark, f"{store}/parse_errors"))
+        assert sorted(skipped + errors, key=repr) == rows_of(corpus.scan_errors(spark, f"{data_dir}/{folder}"))
+        bad = rows_of(repositories.quarantine_items(audit.t, store))
+        assert bad and rows_of(read_table(spark, f"{store}/quarantine")) == bad
+        valid = read_table(spark, f"{store}/valid")
+        assert 0 < valid.count() <= audit.repositories.count() and valid.where("stars is null or pushed_at is null").count() == 0
+
+
 def test_rescan_takes_late_files_and_follows_eligibility(spark, data_dir, tmp_path):
     root = f"{data_dir}/sf0.001"
     full = Audit(spark, root)
