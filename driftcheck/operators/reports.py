@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftcheck.functions.refs import action_key
-from driftcheck.functions.versions import detected_major, is_full_sha
+from driftcheck.functions.versions import detected_major, is_comparable, is_full_sha, is_major_outdated
 from driftcheck.operators.attribution import UNKNOWN
-from driftcheck.operators.findings import comparable_usage
+from driftcheck.operators.findings import FINDING_KEY, comparable_usage
 from driftcheck.operators.sizing import broadcast_if_small
+from driftcheck.sources.marketplace import one_per_action_key
 
 # Relative standard deviation of the distinct-count sketch: one percent keeps
 # nearly every estimate within a few percent of the exact count.
@@ -123,6 +124,23 @@ def approx_heavy_actions(usage: DataFrame, k: int = 20) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "action_name", "est_references")
 
 
+def usage_counts(usage: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The metrics ``usages`` and ``outdated_findings`` from one pass over the usage table.
+
+    Several usages can share a finding, which is a line with an action and its
+    version; grouping by that gives both counts.  Columns: metric, value.
+    """
+    latest = one_per_action_key(catalogue).select("action_name", "latest_major_version")
+    behind = is_comparable(F.col("action_version"), F.col("line_number")) & is_major_outdated(
+        F.col("action_version"), F.col("latest_major_version")
+    )
+    lines = usage.join(broadcast_if_small(latest), "action_name", "left").groupBy(
+        *FINDING_KEY, "action_name", "action_version"
+    ).agg(F.count(F.lit(1)).alias("n"), F.bool_or(behind).alias("behind"))
+    totals = lines.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("usages"), F.count_if("behind").alias("outdated_findings"))
+    return totals.unpivot([], ["usages", "outdated_findings"], "metric", "value")
+
+
 def run_counts(metrics: dict[str, DataFrame]) -> DataFrame:
     """One row per metric with the row count of its DataFrame (0 when empty).
 

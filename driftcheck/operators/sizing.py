@@ -21,12 +21,12 @@ KEYED_BROADCAST_ROWS = 2_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = CATALOGUE_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
 
-    The count runs one small job over the (already reduced) side.  Above the
-    bound the join falls back to a shuffle join that adaptive execution can
-    still turn into a broadcast at run time.
+    Every task counts its own rows, so no rows move for the check (a limit
+    would first gather them in one task).  Above the bound the join falls back
+    to a shuffle join that adaptive execution can still turn into a broadcast
+    at run time.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def join_small(

@@ -19,11 +19,6 @@ from driftcheck.sources.checkouts import read_checkouts
 
 log = logging.getLogger("driftcheck")
 
-# A repository's JSON rows are spread over at most this many writer tasks
-# (by path), so one huge repository does not land in a single task while
-# each repository still gets only a few files.
-JSON_WRITERS_PER_REPOSITORY = 8
-
 
 def read_workflow_files(spark: SparkSession, root: str) -> DataFrame:
     """The current corpus: latest fetch of each YAML file, decoded; unreadable files go to the table ``skipped`` with a reason."""
@@ -139,11 +134,11 @@ def write_usage_json(usage: DataFrame, folder: str) -> None:
 
     The repository name travels inside each row as well, so names with
     dots, a leading dot or any Unicode survive the round trip; the folder only
-    groups the files.
+    groups the files.  Rows are gathered by repository, and adaptive execution
+    splits a large repository into as many writer tasks as its size needs.
     """
     keyed = usage.select(*schemas.USAGE_COLUMNS, F.col("repo_full_name").alias("repo"))
-    spread = F.pmod(F.xxhash64("path"), F.lit(JSON_WRITERS_PER_REPOSITORY))
-    keyed.repartition("repo", spread).write.mode("errorifexists").partitionBy("repo").json(folder)
+    keyed.hint("rebalance", "repo").write.mode("errorifexists").partitionBy("repo").json(folder)
 
 
 def read_usage_json(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftcheck.operators import findings, ledger_ops, reports
+from driftcheck.operators import ledger_ops, reports
 from driftcheck.plans.audit import Audit
 from driftcheck.plans.tags import split_by_tags
 from driftcheck.sources import ledger
@@ -55,21 +55,19 @@ def approx_heavy_actions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_counts(spark: SparkSession, root: str) -> DataFrame:
-    """The run's summary counts, one row per metric."""
+    """The run's summary counts, one row per metric; the corpus is parsed once."""
     a = Audit(spark, root)
     split = split_by_tags(a.versioned, a.tags)
     refreshed = ledger_ops.refresh_ledger(ledger.parse_ledger(a.table("tracker_lines")), a.table("pr_details"))
-    return reports.run_counts(
+    return reports.usage_counts(a.usage, a.catalogue).unionByName(reports.run_counts(
         {
-            "usages": a.usage,
-            "outdated_findings": findings.outdated_only(a.findings),
             "eligible_repositories": a.eligible,
             "versioned_actions": a.versioned,
             "pending_actions": split.where(F.col("status") == "pending"),
             "skipped_actions": split.where(F.col("status") == "skipped"),
             "changed_statuses": refreshed.where(F.col("changed")),
         }
-    )
+    ))
 
 
 def case_mismatched_actions(spark: SparkSession, root: str) -> DataFrame:

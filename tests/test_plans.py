@@ -41,3 +41,18 @@ def test_corpus_scan_prunes_columns_and_pushes_filters(spark, data_dir):
     for line in scans:
         assert "blob_sha" not in line
         assert "EndsWith(path" in line
+
+
+def test_run_counts_parse_the_corpus_once(spark, data_dir):
+    from driftcheck.plans.reports import run_counts
+
+    plan = run_counts(spark, f"{data_dir}/odd")._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("MapInArrow") == 1
+
+
+def test_size_checks_move_no_rows(spark):
+    from driftcheck.operators.sizing import broadcast_if_small
+
+    names = spark.range(10)
+    assert "broadcast" in broadcast_if_small(names, 10)._jdf.queryExecution().analyzed().toString().lower()
+    assert broadcast_if_small(names, 9) is names
