@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from driftcheck.llm.rows import over_texts, ship_by_value
+from driftcheck.llm.rows import over_texts, ship_by_value, stored
 
 ship_by_value(__name__)
 
@@ -82,21 +82,40 @@ class Postings:
         self.block_last = [self.items[min(i + BLOCK, len(self.items)) - 1] for i in range(0, len(self.items), BLOCK)]
 
 
+@dataclass
+class Figures:
+    """What scores and passages depend on in a whole benchmark: items, words, the longest item's words, items by word."""
+
+    items: int
+    words: int
+    longest: int
+    holders: dict[str, int]
+
+
+def figures_of(texts: list[str]) -> Figures:
+    found = [words(t) for t in texts]
+    sizes = [len(f) for f in found if f]
+    return Figures(len(sizes), sum(sizes), max(sizes, default=1), Counter(w for f in found for w in set(f)))
+
+
 class Index:
-    """BM25 over benchmark items, scores as shares of an item's score against itself."""
+    """BM25 over benchmark items, scores as shares of an item's score against itself.
 
-    def __init__(self, items: list[tuple[int, str]]):
+    ``whole`` has the figures of the benchmark that the items are a part of.
+    """
+
+    def __init__(self, items: list[tuple[int, str]], whole: Figures | None = None):
         items = [(i, t) for i, t in items if words(t)]
         self.ids = [i for i, _ in items]
         self.parts = [parts(t) for _, t in items]
         counts = [Counter(words(t)) for _, t in items]
-        self.longest = max((sum(c.values()) for c in counts), default=1)
-        mean = sum(sum(c.values()) for c in counts) / max(1, len(counts))
-        holders = Counter(w for c in counts for w in c)
+        whole = whole or figures_of([t for _, t in items])
+        self.longest, holders = whole.longest, whole.holders
+        mean = whole.words / max(1, whole.items)
         self.postings: dict[str, Postings] = defaultdict(Postings)
         for number, c in enumerate(counts):
             size = K1 * (1 - B + B * sum(c.values()) / mean)
-            gain = {w: np.log1p((len(counts) - holders[w] + 0.5) / (holders[w] + 0.5)) * n / (n + size) for w, n in c.items()}
+            gain = {w: np.log1p((whole.items - holders[w] + 0.5) / (holders[w] + 0.5)) * n / (n + size) for w, n in c.items()}
             total = sum(gain.values())
             for w, g in gain.items():
                 self.postings[w].items.append(number)
@@ -210,8 +229,9 @@ def contaminated(
     """Columns ``row`` (the kept columns, all by default) and ``item_ids``, the benchmark items in each text.
 
     ``item_ids`` is an ascending array, empty for clean texts.  The benchmark
-    is split into indexes of at most INDEX_ITEMS items; texts are read once
-    for each.
+    is split into indexes of about INDEX_ITEMS items; texts are read once for
+    each.  All of them score by the figures of the whole benchmark, so the
+    split changes no result.
     """
     items = benchmark.select(F.col(item_id).cast("long").alias("id"), F.col(item_text).alias("text")).where(
         F.col("id").isNotNull() & F.col("text").isNotNull()
@@ -220,22 +240,42 @@ def contaminated(
     fields, context = [("item_ids", T.ArrayType(T.LongType()))], df.sparkSession.sparkContext
     found = df.select(F.struct(*[F.col(f"`{c}`") for c in keep or df.columns]).alias("kept"), F.col(text).alias("text"))
     found = found.withColumn("item_ids", F.array().cast("array<long>"))
+    shard_of = F.pmod(F.xxhash64("id", "text"), F.lit(shards))
+    counted = items_by_word(items.withColumn("shard", shard_of)) if shards > 1 else None
     for shard in range(shards):
-        own = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(shards)) == shard)
-        index = context.broadcast(sorted((r["id"], r["text"]) for r in own.collect()))
+        own = sorted((r["id"], r["text"]) for r in items.where(shard_of == shard).collect())
+        index = context.broadcast((own, figures_for(counted, shard) if counted else None))
         more = over_texts(found, "text", found.columns if shard + 1 < shards else ["kept", "item_ids"], finder(index), fields)
         together = F.array_sort(F.array_union("row.item_ids", "item_ids")).alias("item_ids")
         found = more.select("row.kept", *(["row.text"] if shard + 1 < shards else []), together)
     return found.withColumnRenamed("kept", "row")
 
 
+def items_by_word(items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Of items (id, text, shard): each one's shard and number of words, and by word its items and the shards that have it."""
+    work = lambda texts: {"n": [len(words(t)) for t in texts], "own": [sorted(set(words(t))) for t in texts]}
+    fields = [("n", T.LongType()), ("own", T.ArrayType(T.StringType()))]
+    read = stored(over_texts(items, "text", ["shard"], work, fields).select("row.shard", "n", "own").where("n > 0"), "benchmark-words")
+    by_word = read.select("shard", F.explode("own").alias("word")).groupBy("word", "shard").agg(F.count("*").alias("n"))
+    by_word = by_word.groupBy("word").agg(F.sum("n").alias("n"), F.collect_set("shard").alias("shards"))
+    return read.select("shard", "n"), stored(by_word, "items-by-word")
+
+
+def figures_for(counted: tuple[DataFrame, DataFrame], shard: int) -> Figures:
+    """The whole benchmark's figures, with the words of one shard."""
+    sizes, by_word = counted
+    items, total, longest = sizes.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.max("n"), F.lit(1))).head()
+    own = by_word.where(F.array_contains("shards", F.lit(shard).cast("long"))).select("word", "n")
+    return Figures(items, total, longest, {r["word"]: r["n"] for r in own.collect()})
+
+
 def finder(items):
     """Texts to the ids of the items in them; a worker builds the index once."""
     built: list[Index] = []
 
     def work(texts: list) -> dict:
         if not built:
-            built.append(Index(items.value))
+            built.append(Index(*items.value))
         return {"item_ids": [built[0].hits(t) for t in texts]}
 
     return work

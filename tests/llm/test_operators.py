@@ -182,6 +182,18 @@ def test_leaked_items_are_found(spark, monkeypatch):
     assert [r.item_ids for r in empty] == [[]] * len(docs)
 
 
+def test_a_split_benchmark_scores_as_a_whole_one(spark, monkeypatch):
+    """Texts are items with words left out, so that many scores lie near the threshold."""
+    items = [(i, said(i, 20 + i % 30)) for i in range(120)]
+    docs = [(i, " ".join(w for at, w in enumerate(items[i % 120][1].split()) if (at + i) % 9 > i // 120)) for i in range(600)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = lambda: {r.row.doc_id: r.item_ids for r in decontamination.contaminated(table(spark, docs), benchmark).collect()}
+    whole = found()
+    assert 0 < sum(map(bool, whole.values())) < len(docs)
+    monkeypatch.setattr(decontamination, "INDEX_ITEMS", 45)
+    assert found() == whole
+
+
 def test_search_returns_every_item_above_the_threshold():
     index = decontamination.Index([(i, said(i, 25)) for i in range(300)])
     for seed in range(40):
