@@ -35,11 +35,10 @@ PIVOT_ROUNDS = 4
 # Members of a band value up to which they are then compared each with each.
 CROWD = 64
 # Buckets of shingle hashes whose counts give the order of shingles in crowds,
-# and the part of a set by which its beginning is lengthened, so that alike
-# sets share as many shingles there.
+# and how much larger the sets of each size class are than those of the one below.
 BUCKET_BITS = 18
 BUCKETS = 1 << BUCKET_BITS
-SPARE = 10
+SIZE_STEP = 1.1
 # Text bytes hashed at once; the arrays beside them are some fifty times as large.
 HASHED_BYTES = 1 << 20
 # 80 functions give 160 values, 32 bands of 5.  Sets with a similarity of 0.8
@@ -139,11 +138,19 @@ def count_buckets(sets: DataFrame) -> np.ndarray:
     return counts
 
 
+def most_lacking(size, other, percent: int):
+    """How many shingles a set of ``size`` can lack of one of ``other`` that is alike, at most; below 0 if none can be."""
+    return size + -(size + other) * percent // (100 + percent)
+
+
 def beginnings(sets: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
-    """By set and shingle near its beginning: doc_id, component, size, shingle and place, from 0.
+    """By set, shingle near its beginning and size class: doc_id, component, size, place (from 0) and larger.
 
-    All sets are in the same order, shingles in rare buckets first.  What no
-    other set can have needs no row.
+    All sets are in the same order, shingles in rare buckets first.  As the
+    smaller one of a pair a set has rows in its own class only, as the larger
+    one in every class that smaller alike sets can have, each time up to the
+    place that it can lack of such a set.  What no other set can have needs no
+    row.
     """
     known = sets.sparkSession.sparkContext.broadcast(counts)
 
@@ -154,47 +161,50 @@ def beginnings(sets: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
             for doc, component, held in zip(batch.column("doc_id").to_pylist(), batch.column("component").to_pylist(), batch.column("shingles")):
                 shingles = np.frombuffer(held.as_buffer(), dtype=np.uint64)
                 size, often = len(shingles), known.value[shingles >> np.uint64(64 - BUCKET_BITS)]
-                first = np.lexsort((shingles, often))[: size - -(-size * percent // 100) + 1 + size // SPARE]
+                least = -(-size * percent // 100)
+                first = np.lexsort((shingles, often))[: most_lacking(size, least, percent) + 1]
                 place = np.flatnonzero(often[first] > 1)
-                columns = [np.full(len(place), v, dtype=np.int64) for v in (doc, component, size)]
-                arrays = [pa.array(c) for c in (*columns, shingles[first[place]].view(np.int64), place)]
-                yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "component", "size", "shingle", "place"])
+                own = int(np.log(size) / np.log(SIZE_STEP))
+                ends = [(own, False, most_lacking(size, size, percent))]
+                for at in range(int(np.log(least) / np.log(SIZE_STEP)), own + 1):
+                    ends.append((at, True, most_lacking(size, max(least, int(SIZE_STEP**at)), percent)))
+                held_places = [place[place <= end] for _, _, end in ends]
+                lengths = [len(p) for p in held_places]
+                places = np.concatenate(held_places)
+                columns = [np.full(len(places), v, dtype=np.int64) for v in (doc, component, size)]
+                columns += [shingles[first[places]].view(np.int64), places]
+                columns += [np.repeat([at for at, _, _ in ends], lengths), np.repeat([larger for _, larger, _ in ends], lengths)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc_id", "component", "size", "shingle", "place", "class", "larger"])
 
-    return sets.mapInArrow(run, "doc_id long, component long, size long, shingle long, place long")
+    return sets.mapInArrow(run, "doc_id long, component long, size long, shingle long, place long, class long, larger boolean")
 
 
 def meetings(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of ``docs`` (doc_id, component), among them all of different components that are alike.
 
     With every set in the same order, rare shingles first, two sets that share
-    enough also share some shingles near their beginnings: the smaller set
-    within what it can lack of a set of its own size, the larger one within
-    what it can lack of any smaller one.  Boilerplate comes late in that order.
-    A document first meets whole components, with beginnings that are longer by
-    a part of its size, so that alike sets share as much more there.  Only
-    where it shares that with a component does it meet the members, by their
-    first common shingle: what follows there must still suffice.
+    enough also share a shingle near their beginnings: neither can lack more
+    than their sizes allow.  Boilerplate comes late in that order, so sets meet
+    by it only where little else is in them.  A document first meets the other
+    components that have a shingle, then their members, so members of one
+    component never meet each other.
     """
     own = sets.join(docs, "doc_id").withColumn("own", F.xxhash64("shingles")).dropDuplicates(["doc_id", "own"])
     own = stored(own.select("doc_id", "component", "shingles"), "crowded-sets")
     early = stored(beginnings(own, count_buckets(own), percent), "early-shingles")
-    names = lambda of, side: ["shingle", F.col("component").alias(of), *[F.col(c).alias(f"{n}_{side}") for c, n in (("doc_id", "id"), ("size", "size"), ("place", "place"))]]
-    small, large = early.select(*names("here", "a")), early.select(*names("there", "b"))
-    # What a set can lack of another one that is as large, and of any smaller one, in whole numbers.
-    lacks = lambda size, part, whole: size - F.floor((size * part + (whole - 1)) / whole)
-    of_equal, of_smaller = lacks(F.col("size_a"), 2 * percent, 100 + percent), lacks(F.col("size_b"), percent, 100)
-    spare = F.floor(F.col("size_a") / SPARE)
-    groups = large.groupBy("shingle", "there").agg(F.min("size_b").alias("least"), F.max("size_b").alias("most"))
+    key = ["shingle", "class"]
+    names = lambda of, side: [*key, F.col("component").alias(of), *[F.col(c).alias(f"{n}_{side}") for c, n in (("doc_id", "id"), ("size", "size"), ("place", "place"))]]
+    small, large = early.where("not larger").select(*names("here", "a")), early.where("larger").select(*names("there", "b"))
+    # What follows a common shingle, itself included, must hold all that the two sets need to share.
+    enough = lambda rest, sizes: rest * (100 + percent) >= sizes * percent
+    rest_a, rest_b = F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b")
+    groups = large.groupBy(*key, "there").agg(F.min("size_b").alias("least"), F.max("size_b").alias("most"), F.max(rest_b).alias("rest"))
     fits = (F.col("here") != F.col("there")) & (F.col("size_a") <= F.col("most")) & (F.col("size_a") * 100 >= F.col("least") * percent)
-    longer = small.where(F.col("place_a") <= of_equal + spare)
-    met = longer.join(groups, "shingle").where(fits).groupBy("id_a", "size_a", "there").agg(F.count("*").alias("n")).where(F.col("n") > spare)
-    met = stored(met.select("id_a", "size_a", "there"), "met-components")
-    left = small.where(F.col("place_a") <= of_equal).drop("here").join(met, ["id_a", "size_a"])
-    right = large.where(F.col("place_b") <= of_smaller)
+    fits &= enough(F.least(rest_a, "rest"), F.col("size_a") + F.greatest("size_a", "least"))
+    met = small.join(groups, key).where(fits).select(*key, "there", "id_a", "size_a", "place_a")
     fits = (F.col("size_a") <= F.col("size_b")) & (F.col("size_a") * 100 >= F.col("size_b") * percent)
-    following = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
-    fits &= following * (100 + percent) >= (F.col("size_a") + F.col("size_b")) * percent
-    return left.join(right, ["shingle", "there"]).where(fits).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+    fits &= enough(F.least(rest_a, rest_b), F.col("size_a") + F.col("size_b"))
+    return met.join(large, [*key, "there"]).where(fits).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
 
 
 def links_between(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

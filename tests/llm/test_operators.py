@@ -156,6 +156,27 @@ def test_documents_around_one_boilerplate_rarely_meet(spark, monkeypatch):
     assert got == {i: min(i, 299) for i in range(301)} and compared[-1] < 15_000
 
 
+def test_crowds_around_boilerplate_keep_short_lists(spark, monkeypatch):
+    """Unlike documents with one common passage add rows in proportion to their number, and alike ones still meet."""
+    passage, n = " ".join(f"common{i}" for i in range(60)), 200
+    near = [(i, " ".join(f"n{i}x{j}" for j in range(6)) + " " + passage) for i in range(n)]
+    far = [(n + i, " ".join(f"f{i}x{j}" for j in range(11)) + " " + passage) for i in range(n)]
+    sets = minmax_dedup.sets_of(table(spark, near + far), 4)
+    # All near ones but the last are known to be one component; the last one is still alone.
+    docs = spark.createDataFrame([(i, 0 if i < n - 1 else i) for i in range(2 * n)], "doc_id long, component long")
+    write, sizes = minmax_dedup.stored, []
+
+    def counted(df, name):
+        out = write(df, name)
+        sizes.append(out.count())
+        return out
+
+    monkeypatch.setattr(minmax_dedup, "stored", counted)
+    met = {frozenset(r) for r in minmax_dedup.meetings(docs, sets, 80).collect()}
+    assert {frozenset((i, n - 1)) for i in range(n - 1)} <= met
+    assert max(sizes) <= 2 * n * 20
+
+
 def test_unrelated_texts_with_one_id_stay(spark):
     docs = [(1, said(1, 50)), (1, said(2, 50)), (1, said(2, 50)), (2, said(1, 50)), (3, None), (3, ""), (None, said(1, 50))]
     kept = corpus_pipeline.keep_one_of_near_copies(spark, table(spark, docs), "")
