@@ -96,16 +96,18 @@ def outdated_trend(versions: DataFrame, releases: DataFrame, months: list[dt.dat
     held = F.filter(all_months, lambda m: (F.col("fetched_at") < start(m)) & (F.col("next_at").isNull() | (F.col("next_at") >= start(m))))
     current = versions.select("repo_full_name", F.explode(held).alias("month"), "lines")
     lines = current.select("repo_full_name", "month", F.inline("lines")).where(F.col("action_version").startswith("v"))
-    # One row per repository and version first, so a common action is no hot key.
-    counted = lines.groupBy("month", "action_name", "action_version", "repo_full_name").agg(F.count("*").alias("n"))
     major = F.regexp_extract("tag_name", CATALOGUE_TAG_PATTERN, 1)
     majors = releases.where(F.col("is_final") & major.rlike(MAJOR_DIGITS_PATTERN)).select("action_name", major.cast("long").alias("major"), "published_at")
     out = majors.select("action_name", "major", F.explode(F.filter(all_months, lambda m: F.col("published_at") < start(m))).alias("month"))
     latest = out.groupBy("month", "action_name").agg(F.max("major").alias("latest_major"))
     behind = F.coalesce(detected_major(F.col("action_version")) < F.col("latest_major"), F.lit(False))
-    return join_small(counted, latest, ["month", "action_name"], "left").groupBy("month", "action_name").agg(
+    # One row per repository first, so a common action is no hot key and no repository has to be told apart again.
+    counted = join_small(lines, latest, ["month", "action_name"], "left").groupBy("month", "action_name", "repo_full_name").agg(
+        F.count("*").alias("n"), F.count_if(behind).alias("n_behind"), F.max("latest_major").alias("latest_major")
+    )
+    return counted.groupBy("month", "action_name").agg(
         F.sum("n").alias("n_lines"),
-        F.count_distinct("repo_full_name").alias("n_repositories"),
+        F.count("repo_full_name").alias("n_repositories"),
         F.max("latest_major").alias("latest_major"),
-        F.sum(F.when(behind, F.col("n")).otherwise(0)).alias("n_outdated"),
+        F.sum("n_behind").alias("n_outdated"),
     )

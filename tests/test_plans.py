@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+from driftcheck.operators import file_history
 from driftcheck.plans import findings
 
 
@@ -56,3 +59,20 @@ def test_size_checks_move_no_rows(spark):
     names = spark.range(10)
     assert "broadcast" in broadcast_if_small(names, 10)._jdf.queryExecution().analyzed().toString().lower()
     assert broadcast_if_small(names, 9) is names
+
+
+def test_trend_counts_each_repository_in_one_aggregation(spark):
+    """No second set of groups by repository is held in memory to tell repositories apart."""
+    lines = "array<struct<line_number:int,action_name:string,action_version:string>>"
+    versions = spark.createDataFrame(
+        [("o/a", dt.datetime(2025, 1, 1), None, [(1, "x/y", "v1"), (2, "x/y", "v2")]), ("o/b", dt.datetime(2025, 1, 1), None, [(1, "x/y", "v1")])],
+        f"repo_full_name string, fetched_at timestamp_ntz, next_at timestamp_ntz, lines {lines}",
+    )
+    releases = spark.createDataFrame(
+        [("x/y", "v2.0.0", True, dt.datetime(2025, 1, 1))], "action_name string, tag_name string, is_final boolean, published_at timestamp_ntz"
+    )
+    trend = file_history.outdated_trend(versions, releases, [dt.date(2025, 2, 1)])
+    assert [tuple(r) for r in trend.collect()] == [(dt.date(2025, 2, 1), "x/y", 3, 2, 2, 2)]
+    plan = trend._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Aggregate [" in line and "repo_full_name" in line.split("]")[0] for line in plan.splitlines()) == 1
+    assert "count(distinct" not in plan
