@@ -16,6 +16,7 @@ from driftcheck.plans.audit import Audit
 from driftcheck.session import Tables, run_dir
 from driftcheck.sources import corpus
 from driftcheck.sources.checkouts import read_checkouts
+from driftcheck.sources.usage_files import read_usage_json, write_usage_json
 
 log = logging.getLogger("driftcheck")
 
@@ -129,24 +130,6 @@ def pack_checkouts(folders: DataFrame, root: str, store: str) -> DataFrame:
     return tables.read_table(folders.sparkSession, f"{store}/packed_corpus")
 
 
-def write_usage_json(usage: DataFrame, folder: str) -> None:
-    """Write usage as JSON, one folder per repository (``repo=<name>/``).
-
-    The repository name travels inside each row as well, so names with
-    dots, a leading dot or any Unicode survive the round trip; the folder only
-    groups the files.  Rows are gathered by repository, and adaptive execution
-    splits a large repository into as many writer tasks as its size needs.
-    """
-    keyed = usage.select(*schemas.USAGE_COLUMNS, F.col("repo_full_name").alias("repo"))
-    keyed.hint("rebalance", "repo").write.mode("errorifexists").partitionBy("repo").json(folder)
-
-
-def read_usage_json(spark: SparkSession, folder: str) -> DataFrame:
-    """Read every JSON file under ``folder`` recursively with the declared usage schema."""
-    rows = spark.read.schema(schemas.USAGE).option("recursiveFileLookup", "true").json(folder)
-    return rows.select(*schemas.USAGE_COLUMNS).distinct()
-
-
 def usage_json_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Write the usage table as JSON per repository and read all of it back as one table."""
     folder = run_dir(spark, "usage-json")

@@ -76,3 +76,29 @@ def test_usage_json_round_trip_keeps_odd_names(spark, tmp_path):
     folder = str(tmp_path / "json")
     write_usage_json(usage, folder)
     assert rows_of(read_usage_json(spark, folder)) == sorted(rows, key=repr)
+
+
+def test_usage_json_has_one_folder_per_repository_and_no_list_of_files_on_the_driver(spark, tmp_path, monkeypatch):
+    from driftcheck import schemas
+    from driftcheck.sources import usage_files
+
+    monkeypatch.setattr(usage_files, "FILE_LINES", 3)
+    names = ["a/b", "A/b", "a/" + "n" * 300, "_a/b"]
+    rows = [(name, f"{i}.yml", "x/y@v1\n\u2028", "x/y", "v1", i) for name in names for i in range(10)]
+    folder = str(tmp_path / "json")
+    usage_files.write_usage_json(spark.createDataFrame(rows, schemas.USAGE), folder)
+    folders = [path for path in (tmp_path / "json").rglob("repo=*") if path.is_dir()]
+    assert len(folders) == len(names) and all(len(list(path.glob("*.json"))) >= 4 for path in folders)
+    read = usage_files.read_usage_json(spark, folder)
+    assert rows_of(read) == sorted(rows, key=repr)
+    assert read.inputFiles() == []
+
+
+def test_usage_json_round_trip_on_another_file_system(spark, tmp_path):
+    from driftcheck import schemas
+    from driftcheck.plans.corpus import read_usage_json, write_usage_json
+
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.usage.link./shared", f"file://{tmp_path}")
+    rows = [("a/b", "w.yml", "x/y@v1", "x/y", "v1", 1), (".c/d", "w.yml", "x/y@v1", "x/y", "v1", 1)]
+    write_usage_json(spark.createDataFrame(rows, schemas.USAGE), "viewfs://usage/shared/json")
+    assert rows_of(read_usage_json(spark, "viewfs://usage/shared/json")) == sorted(rows, key=repr)
