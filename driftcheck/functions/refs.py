@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 # or any one of LF, CR, VT, FF, FS, GS, RS, NEL, LINE SEPARATOR and
 # PARAGRAPH SEPARATOR.
 LINE_BREAK = "\\r\\n|[\\n\\r\\x0B\\f\\x1C\\x1D\\x1E\\x85\\u2028\\u2029]"
-_NOT_BREAK = "[^\\n\\r\\x0B\\f\\x1C\\x1D\\x1E\\x85\\u2028\\u2029]"
 
-# One line together with its break; the last line may have none.  The pieces
-# concatenate back to the exact text.
-LINE_WITH_BREAK = f"{_NOT_BREAK}*(?:{LINE_BREAK})|{_NOT_BREAK}+\\z"
+# Where a line begins inside a text: behind a break, but not between CR and LF
+# and not at the end of the text.
+LINE_START = "(?:(?<=[\\n\\x0B\\f\\x1C\\x1D\\x1E\\x85\\u2028\\u2029])|(?<=\\r)(?!\\n))(?!\\z)"
 
 # White space after "uses:": the characters Python's str.isspace() accepts
 # that can still occur inside a line.
@@ -57,7 +56,7 @@ def split_lines(text: Column) -> Column:
     Concatenating the elements gives the text back byte for byte; a final
     break adds no empty line.
     """
-    return F.regexp_extract_all(text, F.lit(LINE_WITH_BREAK), 0)
+    return F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(text, LINE_START, -1))
 
 
 def strip_break(line: Column) -> Column:

@@ -245,3 +245,34 @@ def test_all_four_outcomes(spark):
     assert out["a"].title is None and out["d"].title == "T"
     assert out["d"].base_branch == "develop" and out["e"].base_branch == "main"
     assert out["d"].branch_name == "audit/update-actions-1769904000"
+
+
+def test_lines_keep_their_breaks(spark):
+    import random
+
+    from driftcheck.functions.refs import split_lines
+
+    rng = random.Random(5)
+    pieces = ["a", "uses: ", "\r", "\n", "\r\n", "\x0b", "\x0c", "\x1c", "\x1d", "\x1e", "\x85", "\u2028", "\u2029", "\u00e9", "\U0001f600"]
+    texts = ["", "\n", "\r\n\r", "a\r\r\nb"] + ["".join(rng.choices(pieces, k=rng.randint(1, 12))) for _ in range(500)]
+    rows = spark.createDataFrame([(t,) for t in [*texts, None]], "text string").select("text", split_lines(F.col("text")).alias("lines")).collect()
+    for row in rows:
+        assert row.lines == (None if row.text is None else row.text.splitlines(keepends=True))
+
+
+def test_plain_workflows_need_no_general_constructor(monkeypatch):
+    import yaml
+
+    def refuse(*args, **kwargs):
+        raise AssertionError("general constructor")
+
+    text = "on: push\njobs:\n  a:\n    steps: &s\n      - uses: x/y@v1\n        with: {n: 1, b: yes}\n  b:\n    steps: *s\n"
+    monkeypatch.setattr(yaml.constructor.SafeConstructor, "construct_mapping", refuse)
+    for fast in (False, True):
+        assert extract.references_of(text, fast) == [("a", 0, "x/y@v1", None), ("b", 0, "x/y@v1", None)]
+        assert extract.references_of("a: &m {b: 1}\n<<: *m\n", fast) == [(None, None, None, extract.INVALID_YAML)]
+
+
+@pytest.mark.parametrize("text", ["!!map x", "!!seq {a: 1}", "? [a]\n: 1", "a: !!int x", "a: 2020-13-45", "a: !other 1"])
+def test_values_that_cannot_be_made_are_invalid(text):
+    assert extract.references_of(text, True) == extract.references_of(text) == [(None, None, None, extract.INVALID_YAML)]
